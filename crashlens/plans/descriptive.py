@@ -9,6 +9,10 @@ DuckDB as an independent check of each job.
 
 from __future__ import annotations
 
+# In the SQL below a NaN test reads the value through its text form: Parquet
+# min/max statistics leave NaN out, and an engine that trusts them may
+# otherwise decide that a column holds no NaN.
+
 from pyspark.sql import DataFrame, SparkSession
 
 from crashlens.operators import place_weather as PW
@@ -275,7 +279,7 @@ def state_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STATE_MEAN_TEMPERATURE_SQL = (
-    "SELECT state, avg(temperature_f) FILTER (WHERE NOT isnan(temperature_f)) AS avg_temperature "
+    "SELECT state, avg(temperature_f) FILTER (WHERE NOT isnan(CAST(CAST(temperature_f AS VARCHAR) AS DOUBLE))) AS avg_temperature "
     "FROM accidents GROUP BY 1"
 )
 
@@ -288,7 +292,7 @@ def band_by_severity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TEMPERATURE_BAND_SEVERITY_COUNTS_SQL = (
-    f"SELECT CASE WHEN temperature_f IS NULL OR isnan(temperature_f) THEN NULL "
+    f"SELECT CASE WHEN temperature_f IS NULL OR isnan(CAST(CAST(temperature_f AS VARCHAR) AS DOUBLE)) THEN NULL "
     f"WHEN {_CELSIUS} < 0 THEN 'Freezing' WHEN {_CELSIUS} < 10 THEN 'Cold' "
     f"WHEN {_CELSIUS} < 20 THEN 'Cool' WHEN {_CELSIUS} < 30 THEN 'Mild' "
     f"WHEN {_CELSIUS} < 40 THEN 'Hot' ELSE 'Extreme' END AS band, severity, count(*) AS count "
@@ -302,7 +306,7 @@ def weather_by_severity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _factor_sql(name: str, expr: str) -> str:
-    v = f"(CASE WHEN isnan({expr}) THEN NULL ELSE {expr} END)"
+    v = f"(CASE WHEN isnan(CAST(CAST({expr} AS VARCHAR) AS DOUBLE)) THEN NULL ELSE {expr} END)"
     return (
         f"SELECT severity, '{name}' AS factor, count({v}) AS n, avg({v}) AS mean, min({v}) AS min, "
         f"max({v}) AS max, stddev_samp({v}) AS stddev FROM accidents GROUP BY severity"
