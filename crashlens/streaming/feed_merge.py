@@ -1,0 +1,88 @@
+"""Merge the change feed into a stored incident table, batch by batch.
+
+The store keeps the base incident table untouched and, beside it, the
+latest feed message per id (the "overlay"). Applying a batch rewrites the
+overlay as the latest message per id over the old overlay and the batch,
+which makes every application idempotent and order-insensitive: repeating a
+batch, redelivered copies and messages older than one already applied all
+change nothing. Each new overlay version is written to its own folder named
+by the batch id, and a commit row is appended only after that write
+succeeds, so a job that dies mid-batch is retried into the same folder and a
+restart reads the last committed version.
+
+The current table is the base without the ids the overlay holds, plus the
+overlay's upserts. The overlay grows with the feed's distinct ids, not with
+the base table, so a batch never rewrites the base.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from crashlens.operators.feed import MESSAGE_COLUMNS, apply_latest, latest_per_id
+from crashlens.schema import INCIDENT_NAMES, INCIDENT_SCHEMA
+from crashlens.sources.sinks import write_table
+
+_COMMIT_SCHEMA = T.StructType([
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("messages", T.LongType()),
+])
+
+
+class FeedMergeStore:
+    """A feed overlay stored under ``root`` on shared storage."""
+
+    def __init__(self, spark: SparkSession, root: str, key: str = "id"):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.key = key
+        self.columns = MESSAGE_COLUMNS + INCIDENT_NAMES
+
+    def _commits(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(_COMMIT_SCHEMA).parquet(f"{self.root}/_commits")
+        except AnalysisException:
+            return None
+
+    def committed_batches(self) -> set[int]:
+        commits = self._commits()
+        if commits is None:
+            return set()
+        return {r.batch_id for r in commits.select("batch_id").distinct().collect()}
+
+    def last_batch(self) -> int | None:
+        batches = self.committed_batches()
+        return max(batches) if batches else None
+
+    def overlay(self) -> DataFrame:
+        """Latest message per id as of the last committed batch."""
+        last = self.last_batch()
+        if last is None:
+            schema = T.StructType(
+                [T.StructField("seq", T.LongType()), T.StructField("received_at", T.TimestampType()),
+                 T.StructField("op", T.StringType())] + list(INCIDENT_SCHEMA.fields)
+            )
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.parquet(f"{self.root}/overlay/batch={last}")
+
+    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Fold one batch of feed messages into the overlay (idempotent)."""
+        if batch_id in self.committed_batches():
+            return
+        messages = batch.select(*self.columns)
+        merged = latest_per_id(self.overlay().select(*self.columns).unionByName(messages), self.key)
+        stored = write_table(merged, f"{self.root}/overlay/batch={batch_id}")
+        commit = self.spark.createDataFrame([(batch_id, stored.count())], _COMMIT_SCHEMA)
+        commit.write.mode("append").parquet(f"{self.root}/_commits")
+
+    def current(self, base: DataFrame) -> DataFrame:
+        """The incident table: base rows of untouched ids plus the latest
+        upserts; deleted ids are gone."""
+        return apply_latest(base.select(*INCIDENT_NAMES), self.overlay(), self.key)
+
+    def applied_seq(self) -> DataFrame:
+        """Greatest applied seq per id (the feed progress per incident)."""
+        return self.overlay().select(self.key, F.col("seq"))
