@@ -31,12 +31,14 @@ DEDUP_HORIZON = "1 day"
 
 
 def read_feed_stream(spark: SparkSession, data_dir: str, table: str = "accident_feed",
-                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """The feed table under ``data_dir`` as a file stream (new files in the
-    folder matching the table's file name are picked up as they land)."""
-    path = f"{data_dir.rstrip('/')}/{table}.parquet"
-    schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}.parquet")
+                     max_files_per_trigger: int | None = None,
+                     file_pattern: str | None = None) -> DataFrame:
+    """The feed under ``data_dir`` as a file stream: files matching
+    ``file_pattern`` (default the table's own file name) are picked up as
+    they land in the folder."""
+    pattern = file_pattern or f"{table}.parquet"
+    schema = spark.read.option("pathGlobFilter", pattern).parquet(data_dir).schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(data_dir)

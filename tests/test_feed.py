@@ -49,3 +49,44 @@ def test_merge_in_batches_repeats_and_restart(spark, small_dir):
     restarted.apply_batch(parts[0], 3)
     got = [tuple(r) for r in restarted.current(base).collect()]
     assert_same_rows(got, expected)
+
+
+def test_streams_over_many_micro_batches(spark, small_dir, tmp_path):
+    """The feed cut into seq-ordered files, one file per micro-batch: windows
+    close while the stream runs, and the results equal the one-batch ones."""
+    from pyspark.sql import functions as F
+
+    from crashlens.streaming import feed_stream as FS
+
+    feed = read_feed(spark, small_dir)
+    landing = str(tmp_path / "landing")
+    bounds = feed.selectExpr(
+        "percentile_disc(array(0.2, 0.4, 0.6, 0.8)) WITHIN GROUP (ORDER BY seq) AS q"
+    ).first().q
+    edges = [-1, *bounds, 1 << 62]
+    for i in range(len(edges) - 1):
+        part = feed.where((F.col("seq") > edges[i]) & (F.col("seq") <= edges[i + 1]))
+        part.coalesce(1).write.mode("overwrite").parquet(f"{tmp_path}/part{i}")
+        src = [f for f in (tmp_path / f"part{i}").iterdir() if f.name.endswith(".parquet")][0]
+        (tmp_path / "landing").mkdir(exist_ok=True)
+        src.rename(tmp_path / "landing" / f"part-{i}.parquet")
+
+    def stream():
+        return FS.read_feed_stream(spark, landing, max_files_per_trigger=1, file_pattern="part-*.parquet")
+
+    work = new_work_dir(spark, "many-batches")
+    emitted = FS.run_to_table(FS.hourly_state_counts(stream()), f"{work}/closed", f"{work}/ck1")
+    assert emitted.count() > 0
+    hourly = emitted.unionByName(FS.open_window_counts(FS.on_time_messages(feed), emitted))
+    check_against_sql(hourly, small_dir, FP.STREAM_HOURLY_STATE_COUNTS_SQL)
+
+    log = FS.run_to_table(FS.state_severity_deltas(stream()), f"{work}/changes", f"{work}/ck2")
+    check_against_sql(FS.totals_from_deltas(log), small_dir, FP.STREAM_STATE_SEVERITY_TOTALS_SQL)
+
+    late = FS.run_to_table(FS.late_messages(stream()), f"{work}/late", f"{work}/ck3")
+    check_against_sql(late, small_dir, FP.STREAM_LATE_MESSAGES_SQL)
+    dedup = FS.run_to_table(FS.dedup_stream(stream()), f"{work}/dedup", f"{work}/ck4")
+    check_against_sql(dedup, small_dir, FP.FEED_DEDUP_SQL)
+    # A restart over the same checkpoint with no new files adds nothing.
+    again = FS.run_to_table(FS.dedup_stream(stream()), f"{work}/dedup", f"{work}/ck4")
+    assert again.count() == dedup.count()
