@@ -22,7 +22,7 @@ def keyed_uniform(columns: Sequence[str], seed: int) -> Column:
     row's values (identical rows draw the same number)."""
     h = F.xxhash64(F.lit(seed), *[F.col(f"`{c}`") for c in columns])
     mask = F.lit((1 << _HASH_BITS) - 1).cast("long")
-    return F.bitwise_and(h, mask).cast("double") / F.lit(float(1 << _HASH_BITS))
+    return h.bitwiseAND(mask).cast("double") / F.lit(float(1 << _HASH_BITS))
 
 
 def sample(df: DataFrame, fraction: float, seed: int, keyed: bool = False) -> DataFrame:

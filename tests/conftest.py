@@ -37,7 +37,8 @@ def odd_dir(data_root) -> str:
 def spark():
     session = build_session(master="local[8]", shuffle_partitions=8, app_name="crashlens-tests")
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get(CHECKPOINT_CONF, None):
-        session.conf.set(CHECKPOINT_CONF, tempfile.mkdtemp(prefix="crashlens-test-"))
+    if not (session.sparkContext.getConf().get(CHECKPOINT_CONF, None)
+            or session.sparkContext.getCheckpointDir()):
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="crashlens-test-"))
     yield session
     session.stop()
