@@ -36,12 +36,11 @@ def flag_counts(df: DataFrame, flags: Sequence[str] = ROAD_FLAGS) -> DataFrame:
     )
 
 
-def flag_side_moments(df: DataFrame, flags: Sequence[str] = ROAD_FLAGS,
-                      measure: str = "severity") -> DataFrame:
-    """Per flag and side (present true/false): n, mean, sample variance and
-    stddev of ``measure``. Rows with a NULL measure or NULL flag are left
-    out for that flag; sides with no rows are absent."""
-    aggs, parts = [], []
+def _side_aggregate(df: DataFrame, flags: Sequence[str], measure: str) -> DataFrame:
+    """One row: n, mean and sample variance of ``measure`` on each side of
+    each flag (columns n{i}_{1|0}, m..., v...). Rows with a NULL measure or
+    NULL flag are left out for that flag."""
+    aggs = []
     x = F.col(measure)
     for i, f in enumerate(flags):
         for side in (True, False):
@@ -49,12 +48,22 @@ def flag_side_moments(df: DataFrame, flags: Sequence[str] = ROAD_FLAGS,
             tag = f"{i}_{int(side)}"
             aggs += [F.count(v).alias(f"n{tag}"), F.avg(v).alias(f"m{tag}"),
                      F.var_samp(v).alias(f"v{tag}")]
-            parts.append(F.struct(
-                F.lit(f).alias("flag"), F.lit(side).alias("present"),
-                F.col(f"n{tag}").alias("n"), F.col(f"m{tag}").alias("mean"),
-                F.col(f"v{tag}").alias("var"),
-            ))
-    long = df.agg(*aggs).select(F.inline(F.array(*parts)))
+    return df.agg(*aggs)
+
+
+def flag_side_moments(df: DataFrame, flags: Sequence[str] = ROAD_FLAGS,
+                      measure: str = "severity") -> DataFrame:
+    """Per flag and side (present true/false): n, mean, sample variance and
+    stddev of ``measure``; sides with no rows are absent."""
+    parts = [
+        F.struct(
+            F.lit(f).alias("flag"), F.lit(side).alias("present"),
+            F.col(f"n{i}_{int(side)}").alias("n"), F.col(f"m{i}_{int(side)}").alias("mean"),
+            F.col(f"v{i}_{int(side)}").alias("var"),
+        )
+        for i, f in enumerate(flags) for side in (True, False)
+    ]
+    long = _side_aggregate(df, flags, measure).select(F.inline(F.array(*parts)))
     return long.where(F.col("n") > 0).withColumn("stddev", F.sqrt("var"))
 
 
@@ -73,13 +82,17 @@ def flag_combinations(df: DataFrame, flags: Sequence[str] = FIRST_SIX) -> DataFr
 
 def _two_sides(df: DataFrame, flags: Sequence[str]) -> DataFrame:
     """One row per flag with both sides' n, mean and variance, keeping flags
-    with at least two rows on each side."""
-    m = flag_side_moments(df, flags)
-    p = m.where("present").select("flag", F.col("n").alias("n1"), F.col("mean").alias("m1"),
-                                  F.col("var").alias("v1"))
-    a = m.where(~F.col("present")).select("flag", F.col("n").alias("n0"),
-                                          F.col("mean").alias("m0"), F.col("var").alias("v0"))
-    return p.join(a, "flag").where((F.col("n1") >= 2) & (F.col("n0") >= 2))
+    with at least two rows on each side; one scan, no join."""
+    parts = [
+        F.struct(
+            F.lit(f).alias("flag"),
+            F.col(f"n{i}_1").alias("n1"), F.col(f"m{i}_1").alias("m1"), F.col(f"v{i}_1").alias("v1"),
+            F.col(f"n{i}_0").alias("n0"), F.col(f"m{i}_0").alias("m0"), F.col(f"v{i}_0").alias("v0"),
+        )
+        for i, f in enumerate(flags)
+    ]
+    sides = _side_aggregate(df, flags, "severity").select(F.inline(F.array(*parts)))
+    return sides.where((F.col("n1") >= 2) & (F.col("n0") >= 2))
 
 
 def flag_welch_test(df: DataFrame, flags: Sequence[str] = ROAD_FLAGS,
