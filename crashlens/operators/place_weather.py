@@ -134,3 +134,26 @@ def approx_duration_quantiles(df: DataFrame, accuracy: int = 10000) -> DataFrame
         .select("severity", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"),
                 F.col("q")[2].alias("p99"))
     )
+
+
+def road_class(street: str = "street"):
+    """Interstate for streets named I-<n>, US Route for US-<n>, Local for
+    any other name, NULL without a street (leading spaces ignored)."""
+    name = F.ltrim(F.col(street))
+    return (
+        F.when(F.col(street).isNull(), F.lit(None).cast("string"))
+        .when(name.rlike(r"^I-[0-9]+"), "Interstate")
+        .when(name.rlike(r"^US-[0-9]+"), "US Route")
+        .otherwise("Local")
+    )
+
+
+def road_class_severity(df: DataFrame, threshold: int = 3) -> DataFrame:
+    """Incidents, mean severity, severe share (0 to 100) and mean affected
+    length per road class."""
+    return df.groupBy(road_class().alias("road_class")).agg(
+        F.count(F.lit(1)).alias("incidents"),
+        F.avg("severity").alias("mean_severity"),
+        (F.lit(100.0) * F.avg(C.severe_flag("severity", threshold))).alias("percent_severe"),
+        F.avg(C.nan_to_null("distance_mi")).alias("mean_distance_mi"),
+    )

@@ -344,6 +344,22 @@ WEATHER_FAMILY_SEVERITY_SQL = (
 )
 
 
+def road_class_severity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Severity and affected length on interstates, US routes and local roads."""
+    return PW.road_class_severity(_acc(spark, data_dir))
+
+
+ROAD_CLASS_SEVERITY_SQL = (
+    "SELECT CASE WHEN street IS NULL THEN NULL "
+    "WHEN regexp_matches(ltrim(street), '^I-[0-9]+') THEN 'Interstate' "
+    "WHEN regexp_matches(ltrim(street), '^US-[0-9]+') THEN 'US Route' ELSE 'Local' END AS road_class, "
+    "count(*) AS incidents, avg(severity) AS mean_severity, "
+    "100.0 * avg(CASE WHEN severity >= 3 THEN 1 ELSE 0 END) AS percent_severe, "
+    "avg(CASE WHEN isnan(CAST(CAST(distance_mi AS VARCHAR) AS DOUBLE)) THEN NULL ELSE distance_mi END) "
+    "AS mean_distance_mi FROM accidents GROUP BY 1"
+)
+
+
 # -------------------------------------------------------------- duration ---
 
 _DURATION = (

@@ -35,6 +35,7 @@ CASES = [
     (D.weather_by_severity, D.WEATHER_SEVERITY_STATS_SQL),
     (D.weather_family_severity, D.WEATHER_FAMILY_SEVERITY_SQL),
     (D.duration_by_severity, D.DURATION_BY_SEVERITY_SQL),
+    (D.road_class_severity, D.ROAD_CLASS_SEVERITY_SQL),
     (D.road_flag_counts, D.ROAD_FLAG_COUNTS_SQL),
     (D.flag_combinations, D.FLAG_COMBINATION_SEVERITY_SQL),
     (D.flag_mean_severity, D.FLAG_SIDE_SEVERITY_SQL),
