@@ -98,3 +98,11 @@ def test_per_class_auc_and_comparison(spark, tiny_dir):
     assert all(r.auc is None or 0 <= r.auc <= 1 for r in per) and auc
     comparison = {(r.model, r.metric): r.value for r in M.severity_model_comparison(spark, tiny_dir).collect()}
     assert {m for m, _ in comparison} == set(M.MODEL_NAMES)
+
+
+def test_encoded_features_have_one_width_and_dense_labels(spark, tiny_dir):
+    rows = M.encoded_features(spark, tiny_dir).collect()
+    assert len({len(r.features) for r in rows}) == 1
+    labels = {(r.severity, r.label) for r in rows}
+    order = sorted(labels)
+    assert [lab for _, lab in order] == sorted(lab for _, lab in order)
