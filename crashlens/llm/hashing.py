@@ -30,6 +30,15 @@ def scramble(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def rolling_hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """64-bit hash of the ``size`` bytes from each place on, as many as fit."""
+    places = max(len(data) - size + 1, 0)
+    most = 1 << max(20, int(len(data)).bit_length())
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTES[data] * _powers(most, int(_BASE))[:len(data)], out=sums[1:])
+    return scramble((sums[size:] - sums[:places]) * _powers(most, pow(int(_BASE), -1, 1 << 64))[:places])
+
+
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hashes of the byte spans [start, end) of ``data``; equal spans
     hash alike wherever they lie. For spans of under a thousand bytes, or

@@ -195,8 +195,12 @@ def _carried(counts: DataFrame, total: int) -> DataFrame:
         .select("part", "source", "share", (F.col("share") * F.col("before") - F.col("had")).alias("carried")))
 
 
+def tokenizer_file() -> str:
+    """The word-level tokenizer in the folder that $TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def packed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents in windows of 4096 tokens: one row per piece with the
-    checksum of its ids. The tokenizer file comes from $TOKENIZER_DIR."""
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return pack(read_documents(spark, data_dir), path).drop("ids")
+    checksum of its ids."""
+    return pack(read_documents(spark, data_dir), tokenizer_file()).drop("ids")

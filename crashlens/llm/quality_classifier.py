@@ -161,7 +161,8 @@ def score(docs: DataFrame, model: Classifier) -> DataFrame:
     return docs.select(*rest).mapInArrow(run, schema)
 
 
-def _quality_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(doc_id, label) of the labelled documents outside the held-out quarter."""
     return (read_table(spark, data_dir, "labels").where(~held_out(F.col("doc_id")))
             .select("doc_id", F.col("quality").alias("label")))
 
@@ -170,7 +171,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document, learned from the labelled documents
     outside the held-out quarter."""
     docs = read_documents(spark, data_dir).select("doc_id", "text")
-    model = fit(docs, _quality_labels(spark, data_dir))
+    model = fit(docs, quality_labels(spark, data_dir))
     scored = score(docs.select("doc_id", "text"), model)
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
                          (F.col("score") >= GOOD).cast("int").alias("predicted"))
