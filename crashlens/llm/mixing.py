@@ -91,7 +91,7 @@ def source_plan(sizes: DataFrame, total_epochs: float = TOTAL_EPOCHS,
         .withColumn("missing", F.col("target") - F.col("whole") * F.col("source_size")))
     running = F.sum("words").over(Window.partitionBy("source").orderBy("bucket"))
     ends = buckets.withColumn("until", running).withColumnRenamed("source", "from")
-    share = (F.col("missing") - F.col("until") + F.col("words")) / F.col("words")
+    share = (F.col("missing") - F.col("until") + F.col("words")) / F.nullif("words", F.lit(0))
     return (
         targets.join(ends, F.col("from").eqNullSafe(F.col("source")))
         .groupBy("source", "source_size", "target", "whole")

@@ -28,10 +28,10 @@ SPAN = 5
 
 #: Measures of a document, higher is worse, each with its candidate cutoffs.
 RULES = {
-    "symbol_share": (F.col("n_symbols") / F.col("word_chars"), (0.01, 0.02, 0.05, 0.1, 0.2, 0.4)),
-    "repeat_share": (F.col("n_repeat_words") / F.col("n_words"), (0.02, 0.05, 0.1, 0.2, 0.4)),
-    "dup_line_share": (F.col("n_dup_lines") / F.col("n_lines"), (0.05, 0.1, 0.2, 0.3, 0.5)),
-    "word_length": (F.col("word_chars") / F.col("n_words"), (8.0, 10.0, 12.0, 15.0, 20.0)),
+    "symbol_share": ("n_symbols / nullif(word_chars, 0)", (0.01, 0.02, 0.05, 0.1, 0.2, 0.4)),
+    "repeat_share": ("n_repeat_words / nullif(n_words, 0)", (0.02, 0.05, 0.1, 0.2, 0.4)),
+    "dup_line_share": ("n_dup_lines / nullif(n_lines, 0)", (0.05, 0.1, 0.2, 0.3, 0.5)),
+    "word_length": ("word_chars / nullif(n_words, 0)", (8.0, 10.0, 12.0, 15.0, 20.0)),
 }
 
 
@@ -113,7 +113,7 @@ def safe_cutoffs(good: DataFrame, rules=None, risk: float = RISK, error: float =
     counts = good.groupBy("stratum").agg(
         F.count("*").alias("n"),
         F.array(*[F.struct(F.lit(name).alias("rule"), F.lit(float(cut)).alias("cut"),
-                           F.sum(F.when(value > cut, 1).otherwise(0)).alias("lost"))
+                           F.sum(F.when(F.expr(value) > cut, 1).otherwise(0)).alias("lost"))
                   for name, cut, value in cells]).alias("cells"))
     counts = stored(counts, "rule-counts")
     allowed = risk / len(rules)
@@ -131,7 +131,7 @@ def judge(measures: DataFrame, cutoffs: DataFrame, rules=None) -> DataFrame:
     rules = rules or RULES
     limits = small_side(stored(cutoffs, "rule-cutoffs")).select(
         F.col("stratum").alias("of_stratum"), F.struct(*rules).alias("limits"))
-    above = [F.coalesce(value > F.col("limits")[name], F.lit(False)) for name, (value, _) in rules.items()]
+    above = [F.coalesce(F.expr(value) > F.col("limits")[name], F.lit(False)) for name, (value, _) in rules.items()]
     rejected = above[0]
     for one in above[1:]:
         rejected = rejected | one

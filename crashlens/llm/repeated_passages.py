@@ -173,9 +173,9 @@ _RUNS = "core long, segment long, runs array<struct<first:int,last:int>>"
 
 def _sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sorts all segments of the partition, which holds whole cores."""
-    table = pa.Table.from_batches(list(batches))
-    if not len(table):
+    if not sum(map(len, batches := list(batches))):
         return
+    table = pa.Table.from_batches(batches)
     core, segment, anchors, strings, times = (
         table.column(c).to_numpy() for c in ("core", "segment", "anchor", "strings", "times"))
     _, first = np.unique(np.stack([core, segment], 1), axis=0, return_index=True)
