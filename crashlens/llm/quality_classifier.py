@@ -28,7 +28,7 @@ BITS = 16
 WIDTH = 16
 NGRAMS = (3, 4)
 #: Most labelled documents a model is fitted on; a random sample beyond that.
-FIT_DOCUMENTS = 12_000
+FIT_DOCUMENTS = 4_000
 #: A document is predicted to be good at or above this probability.
 GOOD = 0.7
 
