@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crashlens.llm.common import WORD, read_documents, stored
@@ -219,8 +219,10 @@ def near_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) ->
              .select(smaller["set_id"].alias("a"), "b"))
 
     listed = filled.select(F.explode("lists").alias("key"), "set_id")
-    lists = listed.groupBy("key").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last")).where("first < last")
-    members = stored(listed.join(lists, "key").select("key", "set_id", "first").distinct(), "near-lists")
+    # Keys outnumber documents by far, so they are shuffled once only.
+    own = Window.partitionBy("key")
+    members = stored(listed.select("key", "set_id", F.min("set_id").over(own).alias("first"), F.max("set_id").over(own).alias("last"))
+                     .where("first < last").select("key", "set_id", "first").distinct(), "near-lists")
     stars = members.where("set_id != first").select(F.col("first").alias("a"), F.col("set_id").alias("b")).distinct()
     one = details.select(F.col("set_id").alias("a"), F.col("sketch").alias("sketch_a"), F.col("n_shingles").alias("size"))
     two = details.select(F.col("set_id").alias("b"), F.col("sketch").alias("sketch_b"), "n_shingles")
