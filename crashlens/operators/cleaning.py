@@ -12,7 +12,6 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.ml.feature import Imputer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -265,22 +264,6 @@ def require_columns(df: DataFrame, subset: Sequence[str]) -> DataFrame:
     return df.na.drop(subset=list(subset))
 
 
-def impute_fitted(df: DataFrame, input_cols: Sequence[str], output_cols: Sequence[str]) -> DataFrame:
-    """Mean-impute into new columns with a fitted MLlib Imputer (NULL and
-    NaN are missing)."""
-    imputer = Imputer(inputCols=list(input_cols), outputCols=list(output_cols), strategy="mean")
-    return imputer.fit(df).transform(df)
-
-
-def flags_normalize(df: DataFrame, flags: Sequence[str], as_int: bool = False) -> DataFrame:
-    """NULL flags become false; ``as_int`` casts them to 0/1."""
-    out = {}
-    for f in flags:
-        v = F.coalesce(F.col(f), F.lit(False))
-        out[f] = v.cast("int") if as_int else v
-    return df.withColumns(out)
-
-
 def iqr_fences(df: DataFrame, feature_col: str, approximate: bool = False,
                accuracy: int = 10000):
     """(lower, upper) fence columns, Q1 - 1.5 IQR and Q3 + 1.5 IQR, as

@@ -55,7 +55,7 @@ def category_stages(categorical: Sequence[str]) -> tuple[list, list[str]]:
     idx = [f"{c}_idx" for c in categorical]
     vec = [f"{c}_vec" for c in categorical]
     indexer = StringIndexer(inputCols=list(categorical), outputCols=idx, handleInvalid="keep")
-    encoder = OneHotEncoder(inputCols=idx, outputCols=vec, dropLast=False, handleInvalid="keep")
+    encoder = OneHotEncoder(inputCols=idx, outputCols=vec, dropLast=False, handleInvalid="error")
     return [indexer, encoder], vec
 
 

@@ -30,7 +30,8 @@ def flag_counts(df: DataFrame, flags: Sequence[str] = ROAD_FLAGS) -> DataFrame:
     wide = df.agg(*aggs)
     parts = [F.struct(F.lit(f).alias("flag"), F.col(f"_n{i}").alias("count")) for i, f in enumerate(flags)]
     long = wide.select("_total", F.inline(F.array(*parts)))
-    pct = (F.lit(100) * F.col("count").cast("decimal(38,0)") / F.col("_total")).cast("decimal(38,12)")
+    # A count of 18 digits leaves the quotient 16 places, so it is rounded once only.
+    pct = F.lit(100) * F.col("count").cast("decimal(18,0)") / F.col("_total")
     return long.select(
         "flag", "count", F.round(pct, 2).cast("double").alias("percent")
     )

@@ -3,8 +3,8 @@
 Splits are keyed: a row's side follows from a hash of its own values and the
 seed, so the same seed gives the same split however the data is partitioned
 or re-read, and a recomputed task after an executor loss makes the same
-choice. Balancing samples each row independently (Bernoulli) with a
-per-class probability; only the per-class counts reach the Spark driver.
+choice. Balancing draws each row in the same way with a per-class
+probability; only the per-class counts reach the Spark driver.
 """
 
 from __future__ import annotations
@@ -60,4 +60,6 @@ def undersample(df: DataFrame, label: str, target: int | None = None, seed: int
         return df.limit(0)
     m = target if target is not None else min(counts.values())
     fractions = {k: min(1.0, m / c) for k, c in counts.items()}
-    return df.sampleBy(label, fractions, seed)
+    chances = F.create_map(*[F.lit(x) for pair in fractions.items() for x in pair])
+    # Another seed than a split's, as both draw from the same values.
+    return df.where(keyed_uniform(df.columns, seed + 1) < F.coalesce(F.try_element_at(chances, F.col(label)), F.lit(0.0)))

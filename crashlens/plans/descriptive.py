@@ -391,9 +391,9 @@ def road_flag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return RF.flag_counts(_acc(spark, data_dir))
 
 
-def flag_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Severity statistics per combination of the first six flags."""
-    return RF.flag_combinations(_acc(spark, data_dir))
+def flag_combinations(spark: SparkSession, data_dir: str, flags=RF.FIRST_SIX) -> DataFrame:
+    """Severity statistics per combination of ``flags`` (the first six)."""
+    return RF.flag_combinations(_acc(spark, data_dir), flags)
 
 
 FLAG_COMBINATION_SEVERITY_SQL = (

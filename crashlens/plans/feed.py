@@ -3,8 +3,10 @@ merged incident table, hourly counts with allowed lateness, late-message
 quarantine and live per-state severity totals.
 
 Streaming jobs read ``accident_feed`` as a file stream, keep their
-checkpoints and outputs below the shared working folder, and return the
-stored result once everything available has been processed. The ``*_SQL``
+checkpoints and outputs in the shared folder ``work``, and return the stored
+result once everything available has been processed. A job called again with
+the same ``work`` resumes there and reads new messages only; without it, each
+call starts afresh. The ``*_SQL``
 constants state the final results in plain SQL for checks in DuckDB.
 """
 
@@ -23,9 +25,9 @@ DEFAULT_AS_OF = "2020-01-01 00:00:00"
 _INCIDENT_LIST = ", ".join(INCIDENT_NAMES)
 
 
-def feed_dedup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_dedup_messages(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Every feed message once, by seq, read as a stream."""
-    work = new_work_dir(spark, "feed-dedup")
+    work = work or new_work_dir(spark, "feed-dedup")
     deduped = FS.dedup_stream(FS.read_feed_stream(spark, data_dir))
     return FS.run_to_table(deduped, f"{work}/messages", f"{work}/checkpoint")
 
@@ -46,10 +48,10 @@ FEED_STATE_AS_OF_SQL = (
 )
 
 
-def feed_upsert_current(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_upsert_current(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """The incident table with the feed merged in, applied micro-batch by
     micro-batch through a stored overlay with recorded progress."""
-    work = new_work_dir(spark, "feed-merge")
+    work = work or new_work_dir(spark, "feed-merge")
     store = FeedMergeStore(spark, f"{work}/store")
     FS.run_foreach_batch(FS.read_feed_stream(spark, data_dir), store.apply_batch,
                          f"{work}/checkpoint")
@@ -63,15 +65,12 @@ FEED_UPSERT_CURRENT_SQL = (
 )
 
 
-def stream_hourly_state_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct incidents per state and start hour, each window emitted when
-    it closes two hours after its end; windows still open when the input
-    ends are closed by end of input."""
-    work = new_work_dir(spark, "hourly-counts")
-    feed = FS.read_feed_stream(spark, data_dir)
-    emitted = FS.run_to_table(FS.hourly_state_counts(feed), f"{work}/closed", f"{work}/checkpoint")
-    on_time = FS.on_time_messages(read_feed(spark, data_dir))
-    return emitted.unionByName(FS.open_window_counts(on_time, emitted))
+def stream_hourly_state_counts(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Distinct incidents per state and start hour among the messages that
+    arrived within two hours of the hour's end."""
+    work = work or new_work_dir(spark, "hourly-counts")
+    counted = FS.counted_incidents(FS.read_feed_stream(spark, data_dir))
+    return FS.hourly_state_counts(FS.run_to_table(counted, f"{work}/counted", f"{work}/checkpoint"))
 
 
 _WINDOW_SQL = (
@@ -86,9 +85,9 @@ STREAM_HOURLY_STATE_COUNTS_SQL = (
 )
 
 
-def stream_late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_late_messages(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Quarantine table of messages that arrived after their window closed."""
-    work = new_work_dir(spark, "late-messages")
+    work = work or new_work_dir(spark, "late-messages")
     late = FS.late_messages(FS.read_feed_stream(spark, data_dir))
     return FS.run_to_table(late, f"{work}/quarantine", f"{work}/checkpoint")
 
@@ -101,10 +100,10 @@ STREAM_LATE_MESSAGES_SQL = (
 )
 
 
-def stream_state_severity_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_state_severity_totals(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Live incidents per state and severity: a stored change log of ±1 rows
     kept by a stateful stream, summed into current totals."""
-    work = new_work_dir(spark, "severity-totals")
+    work = work or new_work_dir(spark, "severity-totals")
     deltas = FS.state_severity_deltas(FS.read_feed_stream(spark, data_dir))
     log = FS.run_to_table(deltas, f"{work}/changes", f"{work}/checkpoint")
     return FS.totals_from_deltas(log)

@@ -54,7 +54,11 @@ def clean_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def featurized_accidents(df: DataFrame) -> DataFrame:
-    return FE.feature_pipeline(CL.clean_pipeline(df))
+    """Cleaned rows with the derived features. Flags that a feature needs are
+    kept until it is derived, even where they are constant."""
+    needed = ["junction", "railway", "crossing"]
+    features = FE.feature_pipeline(CL.clean_pipeline(df, keep=needed))
+    return CL.drop_constant(features, CL.column_stats(df.select(*needed)))
 
 
 def featurize_accidents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,7 +45,7 @@ def location_hotspots(spark: SparkSession, data_dir: str, k: int = 5, seed: int
     work = new_work_dir(spark, "location-hotspots")
     points = read_accidents(spark, data_dir).select("id", *POSITION)
     assembler = VectorAssembler(inputCols=POSITION, outputCol="features")
-    model = Pipeline(stages=[assembler, KMeans(k=k, seed=seed, maxIter=20)]).fit(MD.spread(points))
+    model = Pipeline(stages=[assembler, KMeans(k=k, seed=seed, maxIter=20)]).fit(points)
     assigned = write_table(
         model.transform(points).select("id", *POSITION, F.col("prediction").alias("cluster")),
         f"{work}/assignments",
@@ -83,7 +83,7 @@ def weather_regimes(spark: SparkSession, data_dir: str, k: int = 4, seed: int =
     stages = EN.standardize(WEATHER_MEASURES, "features") + [
         KMeans(k=k, seed=seed, maxIter=20, featuresCol="features")
     ]
-    model = Pipeline(stages=stages).fit(MD.spread(complete))
+    model = Pipeline(stages=stages).fit(complete)
     assigned = model.transform(complete).withColumnRenamed("prediction", "cluster")
     silhouette = ClusteringEvaluator(featuresCol="features", predictionCol="cluster",
                                      distanceMeasure="squaredEuclidean").evaluate(assigned)

@@ -26,10 +26,11 @@ HEADER_TEXT = ",".join(SOURCE_FIELD_NAMES)
 FIELD_COUNT = len(INCIDENT_COLUMNS)
 
 # A field: a quoted run (doubled quotes inside, closing quote optional at the
-# end of the line) or any run without a comma, each after a comma or at the
-# start of the line. Possessive runs keep the regex engine from recursing
+# end of the line) or any run without a comma, each after a comma. The line is
+# read with a comma put before it, so that no match is empty and an empty first
+# field counts. Possessive runs keep the regex engine from recursing
 # once per character on very long fields.
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]++|"")*+"?|[^,]*+)'
+FIELD_PATTERN = r',("(?:[^"]++|"")*+"?|[^,]*+)'
 INT_PATTERN = r"^[+-]?[0-9]+$"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
@@ -38,7 +39,7 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 
 def clean_text(line: Column) -> Column:
     """Drop one trailing carriage return and a leading byte-order mark."""
-    return F.regexp_replace(F.regexp_replace(line, "\r$", ""), r"^\uFEFF", "")
+    return F.regexp_replace(F.regexp_replace(line, r"\r\z", ""), r"^\uFEFF", "")
 
 
 def field_text(token: Column) -> Column:
@@ -82,7 +83,7 @@ def tokenize(lines: DataFrame) -> DataFrame:
     the value text of every field. Other columns are kept."""
     text = clean_text(F.col("line"))
     kind = F.when(text == "", "blank").when(text == HEADER_TEXT, "header").otherwise("data")
-    tokens = F.regexp_extract_all(text, F.lit(FIELD_PATTERN), 1)
+    tokens = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD_PATTERN), 1)
     return lines.withColumn("_kind", kind).withColumn(
         "_texts", F.when(F.col("_kind") == "data", F.transform(tokens, field_text))
     )

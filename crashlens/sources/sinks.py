@@ -22,9 +22,10 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 
 def write_csv_report(df: DataFrame, path: str) -> DataFrame:
     """Write a (small) report as a headed CSV folder and return it read
-    back with the report's own schema."""
-    df.write.mode("overwrite").option("header", True).csv(path)
-    return df.sparkSession.read.option("header", True).schema(df.schema).csv(path)
+    back with the report's own schema. Spaces at a text's edges stay."""
+    edges = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    df.write.mode("overwrite").options(header=True, **edges).csv(path)
+    return df.sparkSession.read.options(header=True, **edges).schema(df.schema).csv(path)
 
 
 def read_csv_table(spark: SparkSession, path: str, schema) -> DataFrame:

@@ -7,10 +7,9 @@ skips nor repeats messages; file sinks commit each micro-batch once.
 Event time and lateness: an hourly window [start, start + 1 h) of a
 message's ``start_time`` closes two hours after it ends, measured on the
 feed's arrival clock ``received_at``. Whether a message is late is a
-property of the message alone (``received_at > window end + 2 h``), so the
-split between counted and late messages does not depend on how the stream
-is cut into micro-batches. The watermark on ``received_at`` only decides
-when a window's count is final and can be emitted.
+property of the message alone (``received_at > window end + 2 h``). No job
+drops rows by a watermark, so results depend neither on how the stream is cut
+into micro-batches nor on the order in which files arrive.
 """
 
 from __future__ import annotations
@@ -27,7 +26,6 @@ from crashlens.operators.feed import UPSERT
 
 WINDOW = "1 hour"
 ALLOWED_LATENESS = "2 hours"
-DEDUP_HORIZON = "1 day"
 
 
 def read_feed_stream(spark: SparkSession, data_dir: str, table: str = "accident_feed",
@@ -73,11 +71,10 @@ def run_foreach_batch(df: DataFrame, handler: Callable[[DataFrame, int], None],
 
 # ------------------------------------------------------------- messages ---
 
-def dedup_stream(feed: DataFrame, horizon: str = DEDUP_HORIZON) -> DataFrame:
-    """Each message once. Copies share ``seq`` and ``received_at``; the
-    state remembers seen ``seq`` values for ``horizon`` of arrival time, and
-    a copy arriving after that is older than the watermark and dropped."""
-    return feed.withWatermark("received_at", horizon).dropDuplicatesWithinWatermark(["seq"])
+def dedup_stream(feed: DataFrame) -> DataFrame:
+    """Each message once, whenever its copies arrive: the stream's state keeps
+    every ``seq`` it has passed on, across restarts."""
+    return feed.dropDuplicates(["seq"])
 
 
 def with_hour_window(feed: DataFrame) -> DataFrame:
@@ -93,7 +90,7 @@ def with_hour_window(feed: DataFrame) -> DataFrame:
     )
 
 
-def late_messages(feed: DataFrame, horizon: str = DEDUP_HORIZON) -> DataFrame:
+def late_messages(feed: DataFrame) -> DataFrame:
     """Messages that arrive after their window closed, each ``seq`` once,
     with how many minutes after the window's end they arrived."""
     late = with_hour_window(feed).where(F.col("received_at") > F.col("close_at"))
@@ -102,8 +99,7 @@ def late_messages(feed: DataFrame, horizon: str = DEDUP_HORIZON) -> DataFrame:
     )
     return dedup_stream(
         late.select("seq", "id", "state", "start_time", "received_at",
-                    lateness.alias("lateness_minutes")),
-        horizon,
+                    lateness.alias("lateness_minutes"))
     )
 
 
@@ -111,66 +107,16 @@ def on_time_messages(feed: DataFrame) -> DataFrame:
     return with_hour_window(feed).where(F.col("received_at") <= F.col("close_at"))
 
 
-HOURLY_COUNT_SCHEMA = T.StructType([
-    T.StructField("state", T.StringType()),
-    T.StructField("window_start", T.TimestampType()),
-    T.StructField("window_end", T.TimestampType()),
-    T.StructField("incidents", T.LongType()),
-])
-_ID_SET_SCHEMA = T.StructType([T.StructField("ids", T.ArrayType(T.StringType()))])
-
-
-def _hourly_window_update(key, batches: Iterator[pd.DataFrame],
-                          state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per (state, hour): collect distinct IDs until the window closes, then
-    emit its count once and forget it."""
-    if state.hasTimedOut:
-        (ids,) = state.get
-        state.remove()
-        start = pd.Timestamp(key[1])
-        yield pd.DataFrame({
-            "state": [key[0]], "window_start": [start],
-            "window_end": [start + pd.Timedelta(hours=1)], "incidents": [len(ids)],
-        })
-        return
-    ids = set(state.get[0]) if state.exists else set()
-    close_ms = None
-    for pdf in batches:
-        ids.update(pdf["id"].tolist())
-        close_ms = int(pdf["close_ms"].max())
-    state.update((sorted(ids),))
-    if close_ms is not None:
-        state.setTimeoutTimestamp(close_ms)
-    yield pd.DataFrame({c: [] for c in HOURLY_COUNT_SCHEMA.fieldNames()})
-
-
-def hourly_state_counts(feed: DataFrame) -> DataFrame:
-    """Distinct incidents per state and start hour among on-time messages,
-    emitted once per window when the arrival-time watermark passes its
-    close. Per-window state is the window's ID set."""
-    rows = on_time_messages(feed).select(
-        "state", "window_start", "id", "received_at",
-        F.unix_millis("close_at").alias("close_ms"),
-    )
-    return (
-        rows.withWatermark("received_at", "0 seconds")
-        .groupBy("state", "window_start")
-        .applyInPandasWithState(
-            _hourly_window_update, HOURLY_COUNT_SCHEMA, _ID_SET_SCHEMA, "append",
-            GroupStateTimeout.EventTimeTimeout,
-        )
-    )
+def counted_incidents(feed: DataFrame) -> DataFrame:
+    """Each incident once per state and start hour, from on-time messages."""
+    keys = ["state", "window_start", "window_end", "id"]
+    return on_time_messages(feed).select(*keys).dropDuplicates(keys)
 
 
-def open_window_counts(on_time: DataFrame, emitted: DataFrame) -> DataFrame:
-    """Counts of the windows a finished stream left open (the input ended
-    before their close): a batch aggregate over the same on-time messages,
-    excluding windows the stream already emitted."""
-    counts = on_time.groupBy("state", "window_start", "window_end").agg(
-        F.count_distinct("id").alias("incidents")
-    )
-    return counts.join(emitted.select("state", "window_start"), ["state", "window_start"],
-                       "left_anti")
+def hourly_state_counts(counted: DataFrame) -> DataFrame:
+    """Incidents per state and start hour from the stored rows of
+    :func:`counted_incidents`."""
+    return counted.groupBy("state", "window_start", "window_end").agg(F.count("*").alias("incidents"))
 
 
 # -------------------------------------------------------- live totals ---

@@ -4,11 +4,13 @@ laws of the merge: batches in any grouping, repeats and restarts agree."""
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from crashlens.operators.feed import upsert_current
 from crashlens.plans import feed as FP
 from crashlens.session import new_work_dir
 from crashlens.sources.tables import read_accidents, read_feed
+from crashlens.streaming import feed_stream as FS
 from crashlens.streaming.feed_merge import FeedMergeStore
 from tests.compare import assert_same_rows, check_against_sql
 
@@ -51,42 +53,38 @@ def test_merge_in_batches_repeats_and_restart(spark, small_dir):
     assert_same_rows(got, expected)
 
 
-def test_streams_over_many_micro_batches(spark, small_dir, tmp_path):
-    """The feed cut into seq-ordered files, one file per micro-batch: windows
-    close while the stream runs, and the results equal the one-batch ones."""
-    from pyspark.sql import functions as F
+def test_streams_over_unordered_files_and_restarts(spark, small_dir, tmp_path):
+    """The feed in five files out of time order, one per micro-batch: results
+    equal those of one batch. A job called again on its folder adds nothing, and
+    a new file adds exactly its messages."""
+    feed = read_feed(spark, small_dir).withColumn("file", F.pmod(F.xxhash64("id"), F.lit(5)))
+    (tmp_path / "landing").mkdir()
 
-    from crashlens.streaming import feed_stream as FS
-
-    feed = read_feed(spark, small_dir)
-    landing = str(tmp_path / "landing")
-    bounds = feed.selectExpr(
-        "percentile_disc(array(0.2, 0.4, 0.6, 0.8)) WITHIN GROUP (ORDER BY seq) AS q"
-    ).first().q
-    edges = [-1, *bounds, 1 << 62]
-    for i in range(len(edges) - 1):
-        part = feed.where((F.col("seq") > edges[i]) & (F.col("seq") <= edges[i + 1]))
-        part.coalesce(1).write.mode("overwrite").parquet(f"{tmp_path}/part{i}")
-        src = [f for f in (tmp_path / f"part{i}").iterdir() if f.name.endswith(".parquet")][0]
-        (tmp_path / "landing").mkdir(exist_ok=True)
-        src.rename(tmp_path / "landing" / f"part-{i}.parquet")
+    def land(i):
+        feed.where(F.col("file") == i).drop("file").coalesce(1).write.parquet(f"{tmp_path}/part{i}")
+        next((tmp_path / f"part{i}").glob("*.parquet")).rename(tmp_path / "landing" / f"part-{i}.parquet")
 
     def stream():
-        return FS.read_feed_stream(spark, landing, max_files_per_trigger=1, file_pattern="part-*.parquet")
+        return FS.read_feed_stream(spark, str(tmp_path / "landing"), max_files_per_trigger=1, file_pattern="part-*.parquet")
 
     work = new_work_dir(spark, "many-batches")
-    emitted = FS.run_to_table(FS.hourly_state_counts(stream()), f"{work}/closed", f"{work}/ck1")
-    assert emitted.count() > 0
-    hourly = emitted.unionByName(FS.open_window_counts(FS.on_time_messages(feed), emitted))
-    check_against_sql(hourly, small_dir, FP.STREAM_HOURLY_STATE_COUNTS_SQL)
-
-    log = FS.run_to_table(FS.state_severity_deltas(stream()), f"{work}/changes", f"{work}/ck2")
-    check_against_sql(FS.totals_from_deltas(log), small_dir, FP.STREAM_STATE_SEVERITY_TOTALS_SQL)
-
-    late = FS.run_to_table(FS.late_messages(stream()), f"{work}/late", f"{work}/ck3")
-    check_against_sql(late, small_dir, FP.STREAM_LATE_MESSAGES_SQL)
-    dedup = FS.run_to_table(FS.dedup_stream(stream()), f"{work}/dedup", f"{work}/ck4")
-    check_against_sql(dedup, small_dir, FP.FEED_DEDUP_SQL)
-    # A restart over the same checkpoint with no new files adds nothing.
-    again = FS.run_to_table(FS.dedup_stream(stream()), f"{work}/dedup", f"{work}/ck4")
-    assert again.count() == dedup.count()
+    jobs = {
+        "counted": (FS.counted_incidents, FS.hourly_state_counts, FP.STREAM_HOURLY_STATE_COUNTS_SQL),
+        "changes": (FS.state_severity_deltas, FS.totals_from_deltas, FP.STREAM_STATE_SEVERITY_TOTALS_SQL),
+        "late": (FS.late_messages, lambda t: t, FP.STREAM_LATE_MESSAGES_SQL),
+        "dedup": (FS.dedup_stream, lambda t: t, FP.FEED_DEDUP_SQL),
+    }
+    run = lambda name: FS.run_to_table(jobs[name][0](stream()), f"{work}/{name}", f"{work}/{name}-progress")
+    for i in (3, 0, 4, 1):
+        land(i)
+    before = {name: run(name).count() for name in jobs}
+    assert {name: run(name).count() for name in jobs} == before
+    land(2)
+    for name, (_, finish, sql) in jobs.items():
+        check_against_sql(finish(run(name)), small_dir, sql)
+
+
+def test_a_named_job_folder_is_resumed(spark, tiny_dir):
+    work = new_work_dir(spark, "resumed")
+    first = FP.feed_dedup_messages(spark, tiny_dir, work).count()
+    assert FP.feed_dedup_messages(spark, tiny_dir, work).count() == first

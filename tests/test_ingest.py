@@ -92,3 +92,11 @@ def test_parse_matches_python_reading(spark, request, which):
     got = [tuple(r) for r in XL.parse_lines(lines).collect()]
     assert_same_rows(got, expected)
     assert_same_rows([tuple(r) for r in XL.ingest_report(lines).collect()], report)
+
+
+def test_empty_first_fields_and_carriage_returns(spark):
+    lines = [",Src,3", ",,,2016-01-01 00:00:00", "A-1,x,2\r", "A-2,x\r\r", '"a,""b""",x']
+    rows = spark.createDataFrame([("f", i, t) for i, t in enumerate(lines)], "file_name string, line_no long, line string")
+    got = XL.parse_lines(rows).orderBy("line_no").select("id", "source", "severity").collect()
+    assert [tuple(r) for r in got] == [
+        (None, "Src", 3), (None, None, None), ("A-1", "x", 2), ("A-2", "x\r", None), ('a,"b"', "x", None)]

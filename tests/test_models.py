@@ -8,11 +8,13 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from crashlens.operators import metrics as MT
 from crashlens.operators.sampling import train_test_split, undersample
 from crashlens.plans import models as M
 from crashlens.plans import preparation as P
+from crashlens.sources.tables import read_accidents
 
 RATES = {"accuracy", "weighted_precision", "weighted_recall", "weighted_f1", "auc"}
 
@@ -30,16 +32,27 @@ def _check_metric_table(df, total_rows=None):
 
 @pytest.mark.parametrize("job", [M.severe_logistic, M.severe_forest, M.severe_logistic_balanced])
 def test_binary_models(spark, tiny_dir, job):
-    by = _check_metric_table(job(spark, tiny_dir))
-    if job is not M.severe_logistic_balanced:
-        assert by[("train", "n")] + by[("test", "n")] == M.compact_input(spark, tiny_dir).count()
+    _check_metric_table(job(spark, tiny_dir), M.compact_input(spark, tiny_dir).count())
 
 
-@pytest.mark.parametrize("job", [M.severity_forest, M.severity_forest_holdout, M.severity_one_vs_rest])
+@pytest.mark.parametrize("job", [M.severity_forest, M.severity_one_vs_rest])
 def test_severity_models(spark, tiny_dir, job):
     _check_metric_table(job(spark, tiny_dir))
 
 
+def test_balanced_forest_scores_all_rows(spark, tiny_dir):
+    found = M.severity_forest_balanced(spark, tiny_dir, target=40)
+    _check_metric_table(found, M.wide_input(spark, tiny_dir).count())
+
+
+def test_flags_that_never_vary(spark, tiny_dir, tmp_path):
+    rows = read_accidents(spark, tiny_dir).withColumns({"railway": F.lit(False), "roundabout": F.lit(False)})
+    rows.write.parquet(str(tmp_path / "accidents.parquet"))
+    featured = P.featurize_accidents(spark, str(tmp_path))
+    assert "railway" not in featured.columns and featured.where("Is_Complex_Road = 1").count() > 0
+    _check_metric_table(M.severity_forest_holdout(spark, str(tmp_path)))
+
+
 def test_distance_regression_laws(spark, tiny_dir):
     by = _check_metric_table(M.distance_regression(spark, tiny_dir))
     for split in ("train", "test"):
