@@ -6,10 +6,13 @@ set enumerates its subsets of one element less, and a subset that is itself a
 document's set is a link. This needs no verification, but the number of subsets
 would grow with the square of the size once two elements may differ.
 
-Large sets are heavy: their elements are dealt to as many blocks as make sure
-that linked sets agree on a whole block, and the inverted list of each block
-value is scanned. :func:`small_limit` puts the boundary where scanning lists
-and verifying becomes cheaper than enumerating.
+Large sets are heavy: each enters a fixed number of inverted lists, whatever
+its size, and the lists are scanned. A list's key is a small subset of the
+set's own elements, drawn by seeded orders that are the same for every set, so
+two sets meet in a list with a probability that depends only on how much they
+share. There are enough lists that a linked pair misses all of them less often
+than once in :data:`MISS` pairs. :func:`small_limit` puts the boundary where
+scanning lists and verifying becomes cheaper than enumerating.
 
 A list's members are first linked through one of them. Only members still apart
 after that are compared with each other, by sketches that can rule a link out
@@ -23,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.llm.common import WORD, read_documents, stored
@@ -35,6 +38,8 @@ WORDS = 5
 PERCENT = 80
 #: Buckets of a sketch; each holds one byte, the sum of its elements' hashes.
 SKETCH = 256
+#: One linked pair of large sets in so many may share no list.
+MISS = 10 ** 10
 
 
 def most_different(a: int, b: int, percent: int) -> int:
@@ -42,29 +47,22 @@ def most_different(a: int, b: int, percent: int) -> int:
     return (100 - percent) * (a + b) // (100 + percent)
 
 
-def size_class(size: int, percent: int) -> tuple[int, int]:
-    """(class, largest size in it). A set's linked partners lie in its own
-    class or one next to it."""
-    number, last = 0, 1
-    while size > last:
-        number, last = number + 1, (last + 1) * 100 // percent
-    return number, last
-
-
-def block_count(last: int, percent: int) -> int:
-    """Blocks for a class: more than linked sets up to its size can differ by."""
-    return most_different(last, last, percent) + 2
+def list_plan(percent: int) -> tuple[int, int]:
+    """(elements in a list's key, lists of each large set). Longer keys keep
+    sets apart that share only a passage, but need more lists."""
+    alike = min(percent, 99) / 100
+    picks = max(1, round(math.log(0.42) / math.log(alike)))
+    return picks, math.ceil(-math.log(MISS) / math.log(1 - alike ** picks))
 
 
 def small_limit(percent: int) -> int:
     """Largest size whose subsets are enumerated. Enumerating costs one key
-    for each way to leave out what may differ; scanning costs the blocks of two
-    classes and reading the set once more to verify."""
+    for each way to leave out what may differ; scanning costs the lists and
+    reading the set once more to verify."""
     size = 1
     while True:
         differ = most_different(size + 1, size + 1, percent)
-        lists = 2 * block_count(size_class(size + 1, percent)[1], percent) + size + 1
-        if differ > 1 or math.comb(size + 1, differ) > lists:
+        if differ > 1 or math.comb(size + 1, differ) > list_plan(percent)[1] + size + 1:
             return size
         size += 1
 
@@ -87,23 +85,23 @@ def shingle_sets(texts: list[bytes], words: int) -> list[np.ndarray]:
     return out
 
 
-def block_keys(elements: np.ndarray, percent: int) -> np.ndarray:
-    """List keys of a large set: one for each block of its class and of the
-    next, where it may meet larger partners. Empty blocks tell little; they
-    are listed only if all others together could differ."""
-    out, (number, last) = [], size_class(len(elements), percent)
-    for step in (0, 1):
-        count = block_count(last, percent)
-        block = ((elements >> np.uint64(20)) % np.uint64(count)).astype(np.int64)
-        order = np.argsort(block, kind="stable")
-        filled, begin = np.unique(block[order], return_index=True)
-        value = np.zeros(count, np.uint64)
-        value[filled] = np.add.reduceat(scramble(elements[order]), begin)
-        own = most_different(len(elements), len(elements) * 100 // percent, percent)
-        use = filled if len(filled) > own else np.arange(count)
-        out.append(scramble(value[use] ^ scramble(np.uint64((number + step) << 32) + use.astype(np.uint64))))
-        last = (last + 1) * 100 // percent
-    return np.concatenate(out)
+def list_keys(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """One row of list keys for each of the sets, none of which is empty.
+
+    Every seeded order of all hashes picks a set's first element. Two sets pick
+    the same one as often as an element of either lies in both.
+    """
+    picks, lists = list_plan(percent)
+    orders = np.random.default_rng(7).integers(0, 1 << 63, (lists, picks), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+    elements = np.concatenate(sets)
+    begins = np.cumsum([0, *(len(s) for s in sets[:-1])])
+    keys = np.empty((len(sets), lists), np.uint64)
+    for number, own in enumerate(orders):
+        key = np.full(len(sets), number, np.uint64)
+        for order in own:
+            key = scramble(key ^ np.minimum.reduceat(elements * order, begins))
+        keys[:, number] = key
+    return keys
 
 
 def sketch(elements: np.ndarray) -> bytes:
@@ -120,11 +118,14 @@ def _describe(words: int, percent: int):
         for batch in batches:
             texts, rows = [lowered(t) for t in batch.column("text").to_pylist()], []
             for i, j in blocks(texts):
-                for s in shingle_sets(texts[i:j], words):
+                sets = shingle_sets(texts[i:j], words)
+                large = [k for k, s in enumerate(sets) if len(s) * 100 >= (limit + 1) * percent]
+                listed = dict(zip(large, list_keys([sets[k] for k in large], percent))) if large else {}
+                for k, s in enumerate(sets):
                     total = np.add.reduce(scramble(s), dtype=np.uint64)
                     subsets = total - scramble(s) if 1 < len(s) <= limit else s[:0]
-                    lists = block_keys(s, percent) if len(s) * 100 >= (limit + 1) * percent else s[:0]
-                    rows.append((len(s), int(total.astype(np.int64)), subsets.view(np.int64), lists.view(np.int64), sketch(s)))
+                    rows.append((len(s), int(total.astype(np.int64)), subsets.view(np.int64),
+                                 listed.get(k, s[:0]).view(np.int64), sketch(s)))
             n, ids, subsets, lists, sketches = zip(*rows) if rows else [()] * 5
             longs = pa.list_(pa.int64())
             yield pa.RecordBatch.from_arrays(
@@ -211,18 +212,17 @@ def near_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) ->
         "subsets array<long>, lists array<long>, sketch binary"), "near-described")
     filled = known.where("n_shingles > 0")
     sets = stored(filled.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")), "near-ids")
-    details = filled.select("set_id", "n_shingles", "sketch", "doc_id").join(sets, ["set_id", "doc_id"]).drop("doc_id")
-    details = stored(details.dropDuplicates(["set_id"]), "near-details")
+    one_each = filled.join(sets, ["set_id", "doc_id"]).drop("doc_id").dropDuplicates(["set_id"])
+    details = stored(one_each, "near-details")
 
-    smaller = filled.select("set_id", F.col("n_shingles").alias("n"), F.explode("subsets").alias("b")).distinct()
+    smaller = details.select("set_id", F.col("n_shingles").alias("n"), F.explode("subsets").alias("b"))
     light = (smaller.where(100 * (F.col("n") - 1) >= percent * F.col("n")).join(sets, F.col("b") == sets["set_id"])
              .select(smaller["set_id"].alias("a"), "b"))
 
-    listed = filled.select(F.explode("lists").alias("key"), "set_id")
-    # Keys outnumber documents by far, so they are shuffled once only.
-    own = Window.partitionBy("key")
-    members = stored(listed.select("key", "set_id", F.min("set_id").over(own).alias("first"), F.max("set_id").over(own).alias("last"))
-                     .where("first < last").select("key", "set_id", "first").distinct(), "near-lists")
+    listed = details.select(F.explode("lists").alias("key"), "set_id")
+    details = details.drop("subsets", "lists")
+    shared = listed.groupBy("key").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last")).where("first < last")
+    members = stored(listed.join(shared.drop("last"), "key"), "near-lists")
     stars = members.where("set_id != first").select(F.col("first").alias("a"), F.col("set_id").alias("b")).distinct()
     one = details.select(F.col("set_id").alias("a"), F.col("sketch").alias("sketch_a"), F.col("n_shingles").alias("size"))
     two = details.select(F.col("set_id").alias("b"), F.col("sketch").alias("sketch_b"), "n_shingles")
