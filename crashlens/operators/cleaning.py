@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -295,3 +295,43 @@ def iqr_filter(df: DataFrame, feature_col: str, approximate: bool = False) -> Da
     lo, hi = iqr_fences(df, feature_col, approximate)
     c = F.col(feature_col)
     return df.where(C.is_number(c) & (c >= lo) & (c <= hi))
+
+
+def backfill_from_station(df: DataFrame, measures: Sequence[str], hours: int = 24) -> DataFrame:
+    """Fill missing ``measures`` from the same station's latest report within
+    ``hours`` before the incident, else with the mean over all rows.
+
+    Every row with a measure is a report of it; of reports at the same time
+    the lowest value counts. ``from_station`` and ``from_mean`` count what was
+    filled. Rows and reports meet in spans of ``hours`` per station, a report
+    also in the span after its own, so no task orders a station's whole history.
+    """
+    span = hours * 3_600_000_000
+    known = {m: C.nan_to_null(F.col(m)) for m in measures}
+    means = df.agg(*[F.avg(v).alias(m) for m, v in known.items()])
+    at, when = F.unix_micros(F.col("start_time").cast("timestamp")), F.unix_micros(F.col("weather_timestamp").cast("timestamp"))
+    rows = df.select("id", "start_time", "airport_code", at.alias("at"), *[v.alias(m) for m, v in known.items()])
+    lacking = F.lit(False)
+    for m in measures:
+        lacking = lacking | F.col(m).isNull()
+    searched = lacking & F.col("at").isNotNull() & F.col("airport_code").isNotNull()
+    reports = (
+        df.where("airport_code IS NOT NULL AND weather_timestamp IS NOT NULL")
+        .groupBy("airport_code", when.alias("at")).agg(*[F.min(v).alias(m) for m, v in known.items()])
+        .withColumn("span", F.explode(F.array(F.floor(F.col("at") / span), F.floor(F.col("at") / span) + 1)))
+        .withColumns({"is_row": F.lit(False), "id": F.lit(None).cast("string"), "start_time": F.lit(None).cast(df.schema["start_time"].dataType)})
+    )
+    asked = rows.where(searched).withColumns({"span": F.floor(F.col("at") / span), "is_row": F.lit(True)})
+    # Reports sort before the rows of the same moment.
+    before = Window.partitionBy("airport_code", "span").orderBy("at", "is_row").rowsBetween(Window.unboundedPreceding, -1)
+    report = {m: F.last(F.when(~F.col("is_row") & F.col(m).isNotNull(), F.struct("at", F.col(m).alias("value"))),
+                        ignorenulls=True).over(before) for m in measures}
+    found = asked.unionByName(reports).withColumns({f"{m}_report": r for m, r in report.items()}).where("is_row")
+    near = {f"{m}_report": F.when(F.col(f"{m}_report.at") >= F.col("at") - span, F.col(f"{m}_report.value")) for m in measures}
+    others = rows.where(~searched).withColumns({f"{m}_report": F.lit(None).cast("double") for m in measures})
+    every = found.withColumns(near).drop("span", "is_row").unionByName(others)
+    by_report = sum((F.col(m).isNull() & F.col(f"{m}_report").isNotNull()).cast("int") for m in measures)
+    by_mean = sum((F.col(m).isNull() & F.col(f"{m}_report").isNull()).cast("int") for m in measures)
+    return every.select(
+        "id", "start_time", *[F.coalesce(m, f"{m}_report", means.select(m).scalar()).alias(m) for m in measures],
+        by_report.alias("from_station"), by_mean.alias("from_mean"))

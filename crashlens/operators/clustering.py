@@ -5,7 +5,7 @@ k centres between rounds: each round is one pass that assigns every point to
 its nearest centre (an expression over k literal centres) and a partial
 aggregate of per-cluster sums, so the shuffle carries k rows per task and the
 Spark driver holds k centres. Initial centres are k distinct points with the
-smallest seeded hash, a distributed top-k.
+smallest seeded hashes.
 """
 
 from __future__ import annotations
@@ -46,10 +46,16 @@ def nearest(features: Sequence[str], centres: Sequence[Sequence[float]]) -> Colu
 
 def initial_centres(points: DataFrame, features: Sequence[str], k: int, seed: int) -> list[list[float]]:
     """k distinct points chosen at random (the smallest seeded hashes)."""
-    distinct = points.select(*features).distinct()
-    key = F.xxhash64(F.lit(seed), *[F.col(f) for f in features])
-    rows = distinct.orderBy(key, *features).limit(k).collect()
-    return [[float(r[f]) for f in features] for r in rows]
+    hashed = points.select(F.xxhash64(F.lit(seed), *[F.col(f) for f in features]).alias("key"), *features)
+    centres: list[list[float]] = []
+    while len(centres) < k:
+        # One pass for each centre moves a single row per task, however many distinct points there are.
+        least = hashed.agg(F.min(F.struct("key", *features)).alias("point")).first()["point"]
+        if least is None:
+            break
+        centres.append([float(least[f]) for f in features])
+        hashed = hashed.where(F.col("key") > least["key"])
+    return centres
 
 
 def lloyd(points: DataFrame, features: Sequence[str], k: int, seed: int, rounds: int,

@@ -81,9 +81,10 @@ def encode_pipeline(numeric: Sequence[str], flags: Sequence[str], categorical: S
 
 def label_indexer(label: str, output: str = "label") -> StringIndexer:
     """Dense label index in ascending order of the label's value (1, 2, 3,
-    4 become 0, 1, 2, 3); values unseen in training get one extra index."""
+    4 become 0, 1, 2, 3). The model has no class beyond those it was fitted
+    on; call ``setHandleInvalid("keep")`` on it before scoring other rows."""
     return StringIndexer(inputCol=f"{label}_text", outputCol=output,
-                         stringOrderType="alphabetAsc", handleInvalid="keep")
+                         stringOrderType="alphabetAsc", handleInvalid="error")
 
 
 def with_label_text(df: DataFrame, label: str) -> DataFrame:

@@ -113,13 +113,14 @@ def with_duration_minutes(df: DataFrame) -> DataFrame:
 def duration_by_severity(df: DataFrame) -> DataFrame:
     """Duration statistics per severity with an exact, interpolated median.
 
-    ``percentile`` keeps a count per distinct value, so its state grows with
-    the number of distinct durations (bounded by their one-second
-    resolution), not with the number of rows.
+    Rows are counted per severity and duration first, so the common severity's
+    rows are spread over all tasks and its median reads only one row for each
+    distinct duration.
     """
-    return with_duration_minutes(df).groupBy("severity").agg(
-        F.count(F.lit(1)).alias("n"), F.avg("duration").alias("mean"),
-        F.percentile("duration", 0.5).alias("median"),
+    counted = with_duration_minutes(df).groupBy("severity", "duration").agg(F.count(F.lit(1)).alias("copies"))
+    return counted.groupBy("severity").agg(
+        F.sum("copies").alias("n"), (F.sum(F.col("duration") * F.col("copies")) / F.sum("copies")).alias("mean"),
+        F.percentile("duration", 0.5, F.col("copies")).alias("median"),
         F.min("duration").alias("min"), F.max("duration").alias("max"),
     )
 

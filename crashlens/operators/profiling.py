@@ -74,16 +74,18 @@ def histograms(df: DataFrame, columns: Sequence[str], bins: int = 30) -> DataFra
     width is 0. Every bin of a column with values is listed, empty ones with
     count 0; density is count / (n * width), NULL when the width is 0.
 
-    The per-column ranges are an aggregate of a few numbers per column,
+    The ranges of all columns come from one aggregate row and are
     broadcast to the binning step; the counts are a partial aggregate on
     (column, bin), so at most ``len(columns) * bins`` groups are shuffled.
     """
-    parts = [F.struct(F.lit(c).alias("column_name"), C.nan_to_null(F.col(c).cast("double")).alias("v"))
-             for c in columns]
+    numbers = {c: C.nan_to_null(F.col(c).cast("double")) for c in columns}
+    parts = [F.struct(F.lit(c).alias("column_name"), v.alias("v")) for c, v in numbers.items()]
     values = df.select(F.inline(F.array(*parts))).where(F.col("v").isNotNull())
-    ranges = values.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")
-    ).withColumn("width", (F.col("hi") - F.col("lo")) / F.lit(bins))
+    ranges = df.agg(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.count(v).alias("n"), F.min(v).alias("lo"), F.max(v).alias("hi"))
+        for c, v in numbers.items()
+    ]).alias("_ranges")).select(F.inline("_ranges")).where("n > 0").withColumn(
+        "width", (F.col("hi") - F.col("lo")) / F.lit(bins))
     # One row per listed column at most: a bounded broadcast.
     binned = values.join(F.broadcast(ranges.select("column_name", "lo", "width")), "column_name")
     raw_bin = F.floor((F.col("v") - F.col("lo")) / F.col("width")).cast("int") + 1
@@ -101,9 +103,10 @@ def histograms(df: DataFrame, columns: Sequence[str], bins: int = 30) -> DataFra
     )
 
 
-def density_curve(df: DataFrame, column: str = "temperature_f", points: int = 200) -> DataFrame:
+def density_curve(df: DataFrame, column: str = "temperature_f", points: int = 200,
+                  margin: float = 3.0) -> DataFrame:
     """Gaussian kernel density of a column on an even grid of ``points``
-    from min - 3h to max + 3h, with Scott's bandwidth h = s * n^(-1/5).
+    from min - margin * h to max + margin * h, with Scott's bandwidth h = s * n^(-1/5).
 
     Values are first counted per distinct value (a partial aggregate), then
     each distinct value adds its weighted kernel to every grid point; the
@@ -123,8 +126,8 @@ def density_curve(df: DataFrame, column: str = "temperature_f", points: int = 20
     hi = stats.select("hi").scalar()
     s = stats.select("s").scalar()
     h = s * F.pow(n.cast("double"), F.lit(-0.2))
-    start = lo - F.lit(3.0) * h
-    step = ((hi + F.lit(3.0) * h) - start) / F.lit(points - 1)
+    start = lo - F.lit(margin) * h
+    step = ((hi + F.lit(margin) * h) - start) / F.lit(points - 1)
     grid = F.sequence(F.lit(0), F.lit(points - 1))
     contrib = weighted.where((n >= 2) & (h > 0)).select(
         "v", "w", F.posexplode(grid).alias("point", "_i")

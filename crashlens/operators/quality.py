@@ -17,13 +17,15 @@ def duplicate_ids(df: DataFrame, key: str = "id") -> DataFrame:
     """IDs carried by two or more rows, with how many rows and how many
     different rows (all columns compared; NULL equals NULL, NaN equals NaN).
 
-    Grouping by every column first collapses exact copies inside each task
-    (partial aggregation), so even a heavily repeated row costs one record
-    per task in the shuffle; the second grouping moves only (id, count).
+    Rows are told apart by the SHA-256 of their JSON text, so only IDs and
+    digests are shuffled, and copies are counted inside each task first.
     """
-    distinct_rows = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(
-        F.count(F.lit(1)).alias("_copies")
-    )
+    # Adding zero turns -0.0 into 0.0, which it equals.
+    values = [(F.col(f"`{c}`") + F.lit(0.0).cast(t) if t in ("double", "float") else F.col(f"`{c}`")).alias(c)
+              for c, t in df.dtypes]
+    text = F.to_json(F.struct(*values), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+                                         "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
+    distinct_rows = df.groupBy(key, F.unhex(F.sha2(text, 256)).alias("_row")).agg(F.count(F.lit(1)).alias("_copies"))
     per_id = distinct_rows.groupBy(key).agg(
         F.sum("_copies").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")
     )

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crashlens.operators import place_weather as PW
 from crashlens.operators import road_flags as RF
 from crashlens.operators import time_reports as TR
+from crashlens.schema import ROAD_FLAGS
 from crashlens.sources.tables import read_accidents
 
 # Shared SQL fragments (DuckDB): wall-clock start time, and the input of the
@@ -396,6 +397,17 @@ def flag_combinations(spark: SparkSession, data_dir: str, flags=RF.FIRST_SIX) ->
     return RF.flag_combinations(_acc(spark, data_dir), flags)
 
 
+def flag_combinations_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Severity statistics per combination of all thirteen road flags."""
+    return RF.flag_combinations(_acc(spark, data_dir), ROAD_FLAGS)
+
+
+ALL_FLAG_COMBINATIONS_SQL = (
+    f"SELECT {', '.join(ROAD_FLAGS)}, count(*) AS rows, avg(severity) AS mean_severity, "
+    "stddev_samp(severity) AS stddev_severity FROM accidents GROUP BY ALL"
+)
+
+
 FLAG_COMBINATION_SEVERITY_SQL = (
     "SELECT amenity, bump, crossing, give_way, junction, no_exit, count(*) AS rows, "
     "avg(severity) AS mean_severity, stddev_samp(severity) AS stddev_severity "

@@ -19,7 +19,8 @@ from crashlens.operators import cleaning as CL
 from crashlens.operators import features as FE
 from crashlens.operators import profiling as PR
 from crashlens.operators import quality as QA
-from crashlens.operators.sampling import undersample
+from crashlens.operators.place_weather import state_temperature
+from crashlens.operators.sampling import sample, undersample
 from crashlens.schema import NUMERIC_COLUMNS, ROAD_FLAGS
 from crashlens.session import new_work_dir
 from crashlens.sources import extract_lines as XL
@@ -300,3 +301,67 @@ COMPACT_FEATURES_SQL = (
     "start_lat, start_lng, city, state, severity, distance_mi FROM accidents WHERE severity IS NOT NULL"
 )
 
+
+LIGHT_REPORT_COLUMNS = ["start_time", "state", "severity", "sunrise_sunset", "civil_twilight",
+                        "nautical_twilight", "astronomical_twilight"]
+
+
+def complete_incidents(spark: SparkSession, data_dir: str, columns=LIGHT_REPORT_COLUMNS) -> DataFrame:
+    """Incidents with a value in every one of ``columns``, by default those
+    that the reports on light conditions need."""
+    return CL.require_columns(read_accidents(spark, data_dir), columns)
+
+
+COMPLETE_INCIDENTS_SQL = "SELECT * FROM accidents WHERE " + " AND ".join(f"{c} IS NOT NULL" for c in LIGHT_REPORT_COLUMNS)
+
+
+def sample_incidents(spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:
+    """A random sample of incidents that depends on the seed and the rows'
+    values only, not on how they are stored."""
+    return sample(read_accidents(spark, data_dir), fraction, seed, keyed=True)
+
+
+def state_temperature_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Density curve over the states' mean temperatures, each state counting
+    once; the histogram of the same means is stored beside them."""
+    work = new_work_dir(spark, "state-temperatures")
+    means = write_table(state_temperature(read_accidents(spark, data_dir)), f"{work}/means")
+    write_table(PR.histograms(means, ["avg_temperature"], bins=30), f"{work}/histogram")
+    return PR.density_curve(means, "avg_temperature", margin=0.0)
+
+
+STATE_TEMPERATURE_DENSITY_SQL = (
+    "WITH m AS (SELECT avg(CASE WHEN isnan(CAST(CAST(temperature_f AS VARCHAR) AS DOUBLE)) THEN NULL "
+    "ELSE temperature_f END) AS v FROM accidents GROUP BY state), "
+    "s AS (SELECT min(v) AS lo, max(v) AS hi, count(v) AS n, stddev_samp(v) * pow(count(v), -0.2) AS h FROM m), "
+    "g AS (SELECT range::INT AS point, lo + range * (hi - lo) / 199 AS x, n, h FROM s, range(200) WHERE n >= 2 AND h > 0) "
+    "SELECT point, x, sum(exp(-0.5 * pow((x - v) / h, 2))) / sqrt(2 * pi()) / any_value(n * h) AS density "
+    "FROM g, m WHERE v IS NOT NULL GROUP BY point, x"
+)
+
+STATION_MEASURES = ["temperature_f", "wind_speed_mph", "humidity_pct"]
+
+
+def station_weather_backfill(spark: SparkSession, data_dir: str, hours: int = 24) -> DataFrame:
+    """Missing weather taken from the same station's latest report of the
+    last ``hours``, and from the overall mean only where there is none."""
+    return CL.backfill_from_station(read_accidents(spark, data_dir), STATION_MEASURES, hours)
+
+
+def _station_sql() -> str:
+    value = "CASE WHEN isnan(CAST(CAST({0} AS VARCHAR) AS DOUBLE)) THEN NULL ELSE {0} END"
+    rows = ", ".join(f"{value.format(m)} AS {m}" for m in STATION_MEASURES)
+    reports = ", ".join(
+        f"r_{m} AS (SELECT airport_code, weather_timestamp AS t, min({m}) AS v FROM a WHERE {m} IS NOT NULL "
+        "AND airport_code IS NOT NULL AND weather_timestamp IS NOT NULL GROUP BY ALL)" for m in STATION_MEASURES)
+    joins = " ".join(
+        f"ASOF LEFT JOIN r_{m} ON a.airport_code = r_{m}.airport_code AND a.start_time >= r_{m}.t" for m in STATION_MEASURES)
+    near = {m: f"CASE WHEN r_{m}.t >= a.start_time - INTERVAL 24 HOUR THEN r_{m}.v END" for m in STATION_MEASURES}
+    filled = ", ".join(f"coalesce(a.{m}, {n}, (SELECT avg({m}) FROM a)) AS {m}" for m, n in near.items())
+    station = " + ".join(f"(a.{m} IS NULL AND ({n}) IS NOT NULL)::INT" for m, n in near.items())
+    mean = " + ".join(f"(a.{m} IS NULL AND ({n}) IS NULL)::INT" for m, n in near.items())
+    return (f"WITH a AS (SELECT id, start_time, airport_code, weather_timestamp, {rows} FROM accidents), {reports} "
+            f"SELECT a.id, a.start_time, {filled}, {station} AS from_station, {mean} AS from_mean FROM a {joins}")
+
+
+STATION_BACKFILL_SQL = _station_sql()

@@ -109,6 +109,15 @@ def hotspot_insights_report(spark: SparkSession, data_dir: str, k: int = 5,
     return write_csv_report(CK.cluster_insights(assigned), f"{work}/report")
 
 
+def cluster_footprint(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 42, rounds: int = 10) -> DataFrame:
+    """Size, share of all rows and mean position of the hotspots that
+    ``hotspot_insights_report`` describes."""
+    rows = FE.compact_features(read_accidents(spark, data_dir))
+    fit = CK.lloyd(rows, POSITION, k, seed, rounds=rounds)
+    found = CK.cluster_footprint(CK.assign(rows, POSITION, fit.centres))
+    return found.select("cluster", F.col("Total_Accidents").alias("n"), "percent", "mean_lat", "mean_lng")
+
+
 # ---------------------------------------------------------------- risk ---
 
 def state_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:

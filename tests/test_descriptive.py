@@ -38,6 +38,7 @@ CASES = [
     (D.road_class_severity, D.ROAD_CLASS_SEVERITY_SQL),
     (D.road_flag_counts, D.ROAD_FLAG_COUNTS_SQL),
     (D.flag_combinations, D.FLAG_COMBINATION_SEVERITY_SQL),
+    (D.flag_combinations_all, D.ALL_FLAG_COMBINATIONS_SQL),
     (D.flag_mean_severity, D.FLAG_SIDE_SEVERITY_SQL),
     (D.flag_box_stats, D.FLAG_BOX_STATS_SQL),
     (D.flag_effect_size, D.FLAG_EFFECT_SIZE_SQL),

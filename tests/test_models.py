@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from crashlens.operators import encoding as EN
 from crashlens.operators import metrics as MT
 from crashlens.operators.sampling import train_test_split, undersample
 from crashlens.plans import models as M
@@ -119,3 +120,19 @@ def test_encoded_features_have_one_width_and_dense_labels(spark, tiny_dir):
     labels = {(r.severity, r.label) for r in rows}
     order = sorted(labels)
     assert [lab for _, lab in order] == sorted(lab for _, lab in order)
+
+
+def test_label_has_one_class_for_each_severity(spark):
+    rows = EN.with_label_text(spark.createDataFrame([(s,) for s in (1, 2, 2, 3, 4)], "severity int"), "severity")
+    model = EN.label_indexer("severity").fit(rows)
+    found = model.transform(rows)
+    assert found.schema["label"].metadata["ml_attr"]["vals"] == [f"{s:012d}" for s in (1, 2, 3, 4)]
+    unseen = EN.with_label_text(spark.createDataFrame([(7,)], "severity int"), "severity")
+    assert model.setHandleInvalid("keep").transform(unseen).first()["label"] == 4.0
+
+
+def test_confusion_matrix_counts_every_row_once(spark, tiny_dir):
+    rows = M.severity_confusion_matrix(spark, tiny_dir).collect()
+    total = sum(r[f"predicted_{s}"] for r in rows for s in (1, 2, 3, 4))
+    assert total == M.wide_input(spark, tiny_dir).count()
+    assert {r.split for r in rows} == {"train", "test"}

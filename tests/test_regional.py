@@ -76,3 +76,11 @@ def test_risk_models(spark, small_dir):
     states = R.state_risk_profile(spark, small_dir).dropna().count()
     assert cls[("train", "n")] + cls[("test", "n")] <= states
     assert math.isclose(reg[("train", "mse")], reg[("train", "rmse")] ** 2, rel_tol=1e-9)
+
+
+def test_footprint_shares_add_up(spark, small_dir):
+    from crashlens.plans.preparation import compact_features
+
+    rows = R.cluster_footprint(spark, small_dir).collect()
+    assert sum(r.n for r in rows) == compact_features(spark, small_dir).count()
+    assert abs(sum(r.percent for r in rows) - 100) < 1e-6
