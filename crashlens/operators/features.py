@@ -71,10 +71,16 @@ COMPACT_FEATURES = [
 
 
 def compact_base(df: DataFrame) -> DataFrame:
-    """Rows with a severity, with the calendar, night, weather-code and
-    severe columns of the compact model input; raw weather kept."""
+    """The rows of :func:`compact_columns` that have a severity."""
+    return compact_columns(df.where(F.col("severity").isNotNull()))
+
+
+def compact_columns(df: DataFrame, *others: str) -> DataFrame:
+    """The calendar, night, weather-code and severe columns of the compact
+    model input, with raw weather and any ``others``."""
     hour = F.hour("start_time")
-    return df.where(F.col("severity").isNotNull()).select(
+    return df.select(
+        *others,
         "id",
         hour.alias("hour_of_day"),
         F.dayofweek("start_time").alias("day_of_week"),

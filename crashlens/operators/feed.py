@@ -14,7 +14,7 @@ id with millions of versions costs one record per task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashlens.schema import INCIDENT_NAMES
@@ -52,6 +52,19 @@ def state_as_of(feed: DataFrame, as_of: str | Column) -> DataFrame:
     return latest.where(F.col("op") == UPSERT).select("seq", *INCIDENT_NAMES)
 
 
+def version_history(feed: DataFrame) -> DataFrame:
+    """Every version of every incident with the period in which it was current:
+    from its arrival to that of the id's next message, or open-ended.
+
+    A delete ends a version and gives no row. One shuffle by id serves both the
+    removal of redelivered copies and the look at the next message.
+    """
+    once = feed.repartition("id").dropDuplicates(["id", "seq"])
+    following = F.lead("received_at").over(Window.partitionBy("id").orderBy("seq"))
+    return once.withColumn("valid_to", following).where(F.col("op") == UPSERT).select(
+        "seq", F.col("received_at").alias("valid_from"), "valid_to", *INCIDENT_NAMES)
+
+
 def apply_latest(target: DataFrame, latest: DataFrame, key: str = "id") -> DataFrame:
     """Merge latest-per-id messages into an incident table.
 

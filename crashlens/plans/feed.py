@@ -12,11 +12,14 @@ constants state the final results in plain SQL for checks in DuckDB.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from crashlens.operators import feed as FD
+from crashlens.plans.models import store_severe_model
 from crashlens.schema import INCIDENT_NAMES
 from crashlens.session import new_work_dir
+from crashlens.sources.sinks import write_table
 from crashlens.sources.tables import read_accidents, read_feed
 from crashlens.streaming import feed_stream as FS
 from crashlens.streaming.feed_merge import FeedMergeStore
@@ -48,6 +51,18 @@ FEED_STATE_AS_OF_SQL = (
 )
 
 
+def feed_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every incident version with the period in which it was current."""
+    return write_table(FD.version_history(read_feed(spark, data_dir)), new_work_dir(spark, "feed-history"))
+
+
+FEED_VERSION_HISTORY_SQL = (
+    f"SELECT seq, received_at AS valid_from, valid_to, {_INCIDENT_LIST} FROM (SELECT *, "
+    "lead(received_at) OVER (PARTITION BY id ORDER BY seq) AS valid_to "
+    "FROM (SELECT DISTINCT * FROM accident_feed)) WHERE op = 'upsert'"
+)
+
+
 def feed_upsert_current(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """The incident table with the feed merged in, applied micro-batch by
     micro-batch through a stored overlay with recorded progress."""
@@ -114,3 +129,17 @@ STREAM_STATE_SEVERITY_TOTALS_SQL = (
     "(PARTITION BY id ORDER BY seq DESC) AS rn FROM accident_feed) "
     "WHERE rn = 1 AND op = 'upsert' GROUP BY 1, 2"
 )
+
+
+def score_feed_incidents(spark: SparkSession, data_dir: str, work: str | None = None,
+                         model_path: str | None = None) -> DataFrame:
+    """How likely each incident on the feed is severe, scored once per message.
+
+    ``model_path`` names a model stored before; without it, one is fitted on
+    the incident table and stored. Missing weather takes the means kept in the
+    model, so a score does not depend on what else arrives.
+    """
+    work = work or new_work_dir(spark, "feed-scores")
+    model = PipelineModel.load(model_path or store_severe_model(spark, data_dir))
+    scores = FS.severe_scores(FS.read_feed_stream(spark, data_dir), model)
+    return FS.run_to_table(scores, f"{work}/scores", f"{work}/checkpoint")

@@ -73,6 +73,23 @@ def featurize_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return featured
 
 
+def extract_to_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From raw extract lines to the featured table in one run, with profiles
+    of the typed and the featured table stored beside it.
+
+    The columns are the same for every extract: only country and turning_loop
+    are dropped as constant, whatever the lines hold.
+    """
+    out = new_work_dir(spark, "extract-features")
+    parsed = XL.parse_lines(read_csv_lines(spark, data_dir)).drop("file_name", "line_no")
+    typed = write_table(parsed, f"{out}/typed")
+    rows = typed.drop("country", "turning_loop")
+    kept = [c for c in rows.columns if c not in CL.DESCRIPTIVE_COLUMNS + CL.SPARSE_COLUMNS]
+    featured = write_table(FE.feature_pipeline(CL.clean_pipeline(rows, keep=kept)), f"{out}/table")
+    write_table(PR.profile(typed, "typed").unionByName(PR.profile(featured, "featured")), f"{out}/profile")
+    return featured
+
+
 def profile_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
     """Column profiles of the raw table and of the featured table."""
     raw = read_accidents(spark, data_dir)

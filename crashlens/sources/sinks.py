@@ -9,6 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Stands for an absent field while reading; Unicode keeps these two characters
+#: out of text, so no real value equals it.
+_ABSENT = "\uFDD0\uFDD1"
+
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` (replacing what is there) and
@@ -28,9 +32,15 @@ def write_csv_report(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.options(header=True, **edges).schema(df.schema).csv(path)
 
 
-def read_csv_table(spark: SparkSession, path: str, schema) -> DataFrame:
+def read_csv_table(spark: SparkSession, path: str, schema, line_breaks: bool = True) -> DataFrame:
     """Read a headed CSV file or folder with an explicit schema; fields bind
-    by position and unparsable values become NULL."""
-    return (
-        spark.read.option("header", True).option("mode", "PERMISSIVE").schema(schema).csv(path)
-    )
+    by position and unreadable values become NULL.
+
+    An empty field is NULL and a quoted empty one is empty text. Quotes are
+    doubled inside quoted text; backslashes are plain characters. With
+    ``line_breaks`` quoted text may span lines, and each file is read by one
+    task; switch it off to split large files that have none.
+    """
+    return spark.read.options(
+        header=True, multiLine=line_breaks, escape='"', nullValue=_ABSENT, mode="PERMISSIVE",
+        timestampFormat="yyyy-MM-dd HH:mm:ss[.SSSSSSSSS]").schema(schema).csv(path)

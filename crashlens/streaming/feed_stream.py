@@ -17,12 +17,15 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from crashlens.operators.feed import UPSERT
+from crashlens.operators.features import compact_columns
+from crashlens.operators.metrics import positive_score
 
 WINDOW = "1 hour"
 ALLOWED_LATENESS = "2 hours"
@@ -119,6 +122,15 @@ def hourly_state_counts(counted: DataFrame) -> DataFrame:
     return counted.groupBy("state", "window_start", "window_end").agg(F.count("*").alias("incidents"))
 
 
+def severe_scores(feed: DataFrame, model: PipelineModel) -> DataFrame:
+    """The model's probability of a severe incident for every upsert, each
+    ``seq`` once."""
+    rows = dedup_stream(feed.where(F.col("op") == UPSERT))
+    scored = model.transform(compact_columns(rows, "seq"))
+    return scored.select("seq", "id", positive_score().alias("severe_probability")).withColumn(
+        "predicted_severe", (F.col("severe_probability") > 0.5).cast("int"))
+
+
 # -------------------------------------------------------- live totals ---
 
 DELTA_SCHEMA = T.StructType([

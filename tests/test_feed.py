@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from crashlens.operators.feed import upsert_current
 from crashlens.plans import feed as FP
+from crashlens.plans.models import store_severe_model
 from crashlens.session import new_work_dir
 from crashlens.sources.tables import read_accidents, read_feed
 from crashlens.streaming import feed_stream as FS
@@ -17,6 +18,7 @@ from tests.compare import assert_same_rows, check_against_sql
 CASES = [
     (FP.feed_dedup_messages, FP.FEED_DEDUP_SQL),
     (FP.feed_state_as_of, FP.FEED_STATE_AS_OF_SQL),
+    (FP.feed_version_history, FP.FEED_VERSION_HISTORY_SQL),
     (FP.feed_upsert_current, FP.FEED_UPSERT_CURRENT_SQL),
     (FP.stream_hourly_state_counts, FP.STREAM_HOURLY_STATE_COUNTS_SQL),
     (FP.stream_late_messages, FP.STREAM_LATE_MESSAGES_SQL),
@@ -88,3 +90,12 @@ def test_a_named_job_folder_is_resumed(spark, tiny_dir):
     work = new_work_dir(spark, "resumed")
     first = FP.feed_dedup_messages(spark, tiny_dir, work).count()
     assert FP.feed_dedup_messages(spark, tiny_dir, work).count() == first
+
+
+def test_feed_scores_cover_each_upsert_once_and_resume(spark, odd_dir):
+    work, model = new_work_dir(spark, "scored"), store_severe_model(spark, odd_dir)
+    scores = FP.score_feed_incidents(spark, odd_dir, work, model)
+    upserts = read_feed(spark, odd_dir).where("op = 'upsert'").select("seq", "id").distinct()
+    assert_same_rows([tuple(r) for r in scores.select("seq", "id").collect()], [tuple(r) for r in upserts.collect()])
+    assert scores.where("severe_probability BETWEEN 0 AND 1 AND predicted_severe = int(severe_probability > 0.5)").count() == scores.count()
+    assert FP.score_feed_incidents(spark, odd_dir, work, model).count() == upserts.count()

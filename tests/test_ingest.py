@@ -11,10 +11,12 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
+from crashlens.plans import preparation as P
 from crashlens.schema import INCIDENT_COLUMNS, SOURCE_FIELD_NAMES
 from crashlens.sources import extract_lines as XL
+from crashlens.sources.sinks import read_csv_table
 from crashlens.sources.tables import read_csv_lines
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, duck
 
 HEADER = ",".join(SOURCE_FIELD_NAMES)
 
@@ -100,3 +102,32 @@ def test_empty_first_fields_and_carriage_returns(spark):
     got = XL.parse_lines(rows).orderBy("line_no").select("id", "source", "severity").collect()
     assert [tuple(r) for r in got] == [
         (None, "Src", 3), (None, None, None), ("A-1", "x", 2), ("A-2", "x\r", None), ('a,"b"', "x", None)]
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_features_from_extract_lines(spark, request, tmp_path, which):
+    """The run over raw lines gives what the SQL of the featured table says of
+    the parsed lines, stored as incidents."""
+    data_dir = request.getfixturevalue(which)
+    featured = P.extract_to_features(spark, data_dir)
+    assert len(featured.columns) == 37 and featured.columns[-1] == "Is_Severe"
+    XL.parse_lines(read_csv_lines(spark, data_dir)).drop("file_name", "line_no").coalesce(1).write.parquet(str(tmp_path / "rows"))
+    next((tmp_path / "rows").glob("*.parquet")).rename(tmp_path / "accidents.parquet")
+    rows, columns = duck(str(tmp_path), P.FEATURED_ACCIDENTS_SQL)
+    shared = [c for c in columns if c in featured.columns]
+    places = [columns.index(c) for c in shared]
+    assert_same_rows([tuple(r) for r in featured.select(*shared).collect()], [tuple(r[i] for i in places) for r in rows])
+
+
+def test_csv_files_keep_every_kind_of_text(spark, tmp_path):
+    """Text made up for this test: absent, empty, spaces, quotes, backslashes and line breaks."""
+    lines = ['ID,Text,Value,At', 'a,,1.5,2020-01-01 00:00:00', 'b,"",NaN,2020-01-01 00:00:00.123456789',
+             'c," x ",,', 'd,"say ""hi"", \\",1.0E-5,x', 'e,"two\nlines\\",x,', 'f,\u00e9\U0001F600,2,']
+    (tmp_path / "a.csv").write_text("\n".join(lines) + "\n", encoding="utf-8")
+    (tmp_path / "b.csv").write_text("ID,Text,Value,At\r\ng,x,3,2020-01-01 00:00:00\r\n", encoding="utf-8", newline="")
+    got = read_csv_table(spark, str(tmp_path), "id string, text string, value double, at timestamp").orderBy("id")
+    day = dt.datetime(2020, 1, 1)
+    assert_same_rows([tuple(r) for r in got.collect()], [
+        ("a", None, 1.5, day), ("b", "", float("nan"), day.replace(microsecond=123456)), ("c", " x ", None, None),
+        ("d", 'say "hi", \\', 1e-5, None), ("e", "two\nlines\\", None, None), ("f", "\u00e9\U0001F600", 2.0, None),
+        ("g", "x", 3.0, day)])

@@ -136,3 +136,11 @@ def test_confusion_matrix_counts_every_row_once(spark, tiny_dir):
     total = sum(r[f"predicted_{s}"] for r in rows for s in (1, 2, 3, 4))
     assert total == M.wide_input(spark, tiny_dir).count()
     assert {r.split for r in rows} == {"train", "test"}
+
+
+def test_forest_tuning_chooses_the_best_mean(spark, tiny_dir):
+    rows = M.severe_forest_tuning(spark, tiny_dir, trees=(5, 2), depths=(2, 3)).collect()
+    assert [(r.trees, r.depth) for r in rows] == [(2, 2), (2, 3), (5, 2), (5, 3)]
+    best = max(rows, key=lambda r: (r.mean_auc, -r.trees, -r.depth))
+    assert [r for r in rows if r.chosen] == [best] == [r for r in rows if r.test_auc is not None]
+    assert 0 <= best.test_auc <= 1 and all(0 <= r.mean_auc <= 1 and r.stddev_auc >= 0 for r in rows)
