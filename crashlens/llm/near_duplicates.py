@@ -244,7 +244,8 @@ def near_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) ->
     placed = known.join(parts, F.col("set_id") == F.col("node"), "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_id")).alias("part"))
     placed = stored(placed, "near-placed")
-    heads = placed.where("part IS NOT NULL").groupBy("part").agg(F.min("doc_id").alias("head"))
+    # Stored, so that the join below is free to split a very large group.
+    heads = stored(placed.where("part IS NOT NULL").groupBy("part").agg(F.min("doc_id").alias("head")), "near-heads")
     return placed.join(heads, "part", "left").select(
         "doc_id", "n_shingles", F.coalesce("head", "doc_id").alias("component_id"))
 
