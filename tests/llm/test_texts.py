@@ -35,6 +35,18 @@ def test_masked_probabilities_add_to_one():
     assert np.exp(masked_scoring.log_probabilities(flat, np.arange(n), context)).sum() == pytest.approx(1, abs=1e-4)
 
 
+def test_predicted_vocabulary_grows_with_the_documents(spark):
+    """A word exchanged for any other changes the score, in a text of rare words too."""
+    rows = [(i, " ".join(f"w{j}" for j in range(i * 100, i * 100 + 100))) for i in range(50)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert masked_scoring.distinct_words(docs) == 5000
+    flat = masked_scoring.fit(docs)
+    assert len(masked_scoring.initial_weights()) < len(flat) < len(masked_scoring.initial_weights(masked_scoring.digits_for(10 ** 6)))
+    words, context, _ = masked_scoring.masked_words([f"w{j}".encode() for j in range(5000)])
+    chances = masked_scoring.log_probabilities(flat, words, np.repeat(context[:, :1], 5000, 1))
+    assert len(np.unique(chances)) > 4900
+
+
 def test_packing_is_an_exact_round_trip(odd_docs, odd_rows, no_docs):
     from tokenizers import Tokenizer
 
