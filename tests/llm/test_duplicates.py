@@ -96,8 +96,21 @@ def test_embedding_links(spark):
     unit = np.array(vectors) / np.linalg.norm(vectors, axis=1, keepdims=True)
     links = (unit @ unit.T >= 0.9).sum(1) - 1
     found = np.array([got[i].n_links for i in range(len(vectors))])
-    assert (found <= links).all() and found.sum() >= 0.9 * links.sum()
+    assert (found == links).all()
     n = len(vectors)
     assert all(got[i].n_links == 0 and got[i].component_id == i for i in range(n, n + 5))
     assert got[n + 5].n_links == got[n + 6].n_links == 1 and got[n + 6].component_id == n + 5
     assert embedding_duplicates.linked_vectors(rows.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("size", [8, 32, 64])
+def test_no_link_at_the_least_cosine_is_missed(spark, size):
+    rng = np.random.default_rng(size)
+    unit = lambda v: v / np.linalg.norm(v, axis=1, keepdims=True)
+    base = unit(rng.normal(size=(300, size)))
+    aside = rng.normal(size=(300, size))
+    aside = unit(aside - (aside * base).sum(1, keepdims=True) * base)
+    vectors = np.concatenate([base, 0.901 * base + np.sqrt(1 - 0.901 ** 2) * aside])
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = {r.vec_id: r.n_links for r in embedding_duplicates.linked_vectors(rows).collect()}
+    assert [got[i] for i in range(600)] == ((vectors @ vectors.T >= 0.9).sum(1) - 1).tolist()
