@@ -30,6 +30,8 @@ FORMATS = {
 #: Tokens that may be identifiers: white-space separated, with enough digits.
 TOKEN = r"(?<!\S)\S*?[0-9]\S*+"
 TOKEN_DIGITS = 6
+#: Punctuation before and after a token, which is not part of it.
+OPENING, CLOSING = r"^(?:[^\p{L}\p{N}+(]|\((?![0-9]))++", r"(?<![^\p{L}\p{N}])[^\p{L}\p{N}]++$"
 
 #: Characters before a match in which its two words of context are sought.
 CONTEXT = 60
@@ -50,11 +52,20 @@ def _matches(text: Column, pattern: str) -> Column:
     def add(state: Column, s: Column) -> Column:
         start = state["at"] + F.length(s["g"])
         end = start + F.length(s["v"])
-        return F.struct(end.alias("at"), F.concat(state["out"], F.array(F.struct(
-            start.alias("start"), end.alias("end"), s["v"].alias("value"),
-            F.right(s["g"], F.lit(CONTEXT)).alias("before")))).alias("out"))
+        last = lambda *parts: F.right(F.concat(*[F.right(p, F.lit(CONTEXT)) for p in parts]), F.lit(CONTEXT))
+        return F.struct(end.alias("at"), last(state["read"], s["g"], s["v"]).alias("read"), F.concat(
+            state["out"], F.array(F.struct(start.alias("start"), end.alias("end"), s["v"].alias("value"),
+                                           last(state["read"], s["g"]).alias("before")))).alias("out"))
 
-    return F.aggregate(steps, F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("out")), add, lambda s: s["out"])
+    return F.aggregate(steps, F.struct(F.lit(0).alias("at"), F.lit("").alias("read"), F.array().cast(_SPANS).alias("out")),
+                       add, lambda s: s["out"])
+
+
+def _bare(s: Column) -> Column:
+    """A match without the punctuation at its edges."""
+    opened = F.regexp_replace(s["value"], OPENING, "")
+    start, value = s["end"] - F.length(opened), F.regexp_replace(opened, CLOSING, "")
+    return F.struct(start.alias("start"), (start + F.length(value)).alias("end"), value.alias("value"), s["before"].alias("before"))
 
 
 def _digits(value: Column) -> Column:
@@ -77,19 +88,25 @@ def _valid(kind: str, value: Column) -> Column:
 
 
 def _context(before: Column) -> Column:
-    """The last two words before a match in lower case, digits as 0; null if
-    there are fewer."""
-    words = F.split(F.lower(F.regexp_replace(F.trim(F.regexp_replace(before, r"\s+", " ")), "[0-9]+", "0")), " ")
+    """The last two words before a match in lower case, numbers as 0 whatever
+    their format; null if there are fewer."""
+    words = F.split(F.lower(F.regexp_replace(F.trim(F.regexp_replace(before, r"\s+", " ")), "[+(]*[0-9][0-9().,-]*", "0")), " ")
     return F.when(F.size(words) >= 2, F.array_join(F.slice(words, -2, 2), " "))
 
 
+def _apart(t: Column) -> Column:
+    """Whether a token overlaps none of the ``spans``."""
+    return ~F.exists("spans", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"]))
+
+
 def fixed_formats(docs: DataFrame) -> DataFrame:
     """Replace ``text`` by ``spans`` (start, end, kind number, value, context),
     the valid matches of all kinds, and ``tokens`` (start, end, value,
-    context), the candidates for context patterns. Null texts have neither."""
+    context), the candidates for context patterns outside of these. Null texts
+    have neither."""
     text, none = F.col("text"), F.array().cast(_SPANS)
     found = {k: F.when(text.rlike(gate), _matches(text, p)).otherwise(none) for k, (p, gate) in FORMATS.items()}
-    found["token"] = F.when(text.rlike("[0-9]"), _matches(text, TOKEN)).otherwise(none)
+    found["token"] = F.when(text.rlike("[0-9]"), F.transform(_matches(text, TOKEN), _bare)).otherwise(none)
     rest = [c for c in docs.columns if c != "text"]
     df = docs.select(*rest, *[v.alias(f"_{k}") for k, v in found.items()])
 
@@ -101,7 +118,8 @@ def fixed_formats(docs: DataFrame) -> DataFrame:
             s["value"].alias("value"), _context(s["before"]).alias("context")))
 
     spans = F.array_sort(F.concat(*[shaped(k, i) for i, k in enumerate(KINDS)]))
-    return df.select(*rest, spans.alias("spans"), shaped("token", -1).alias("tokens"))
+    df = df.select(*rest, spans.alias("spans"), shaped("token", -1).alias("tokens"))
+    return df.withColumn("tokens", F.filter("tokens", _apart))
 
 
 def context_patterns(found: DataFrame) -> DataFrame:
@@ -138,16 +156,15 @@ def context_patterns(found: DataFrame) -> DataFrame:
 
 def with_discovered(found: DataFrame) -> DataFrame:
     """Add ``all_spans`` to the rows of :func:`fixed_formats`: the fixed ones
-    and, where they don't overlap these, tokens after a certain pattern.
+    and tokens after a certain pattern.
     ``found`` must be a stored table with a unique ``row_id``."""
     tokens = found.select("row_id", F.explode("tokens").alias("t")).select("row_id", F.col("t.context").alias("context"), "t")
     new = (tokens.join(context_patterns(found), "context")
            .groupBy("row_id").agg(F.collect_list(F.struct(
                F.col("t.start").alias("start"), "kind", F.col("t.end").alias("end"),
                F.col("t.value").alias("value"), "context")).alias("new")))
-    apart = F.filter(F.col("new"), lambda n: ~F.exists("spans", lambda s: (s["start"] < n["end"]) & (n["start"] < s["end"])))
     return found.join(new, "row_id", "left").withColumn(
-        "all_spans", F.when(F.col("new").isNull(), F.col("spans")).otherwise(F.array_sort(F.concat("spans", apart)))).drop("new")
+        "all_spans", F.when(F.col("new").isNull(), F.col("spans")).otherwise(F.array_sort(F.concat("spans", "new")))).drop("new")
 
 
 def _numbered(docs: DataFrame, *columns) -> DataFrame:

@@ -175,5 +175,15 @@ def test_personal_data(spark, odd_docs, no_docs):
     assert personal_data.redact(odd_docs).columns == odd_docs.columns and personal_data.redact(no_docs).count() == 0
 
 
+def test_context_patterns_bear_punctuation(spark):
+    """All numbers here are made up for the test."""
+    rows = [f"the host at 192.168.10.{i}, then" for i in range(20, 40)] + ["the host at 192.168.10.777, then"]
+    rows += [f"tel +1555010{i}, tel +1555020{i}." for i in range(1000, 1020)] + ["tel 5551234, tel 5559876."]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in personal_data.redact(docs).collect()}
+    assert clean[20] == "the host at [ip], then"
+    assert clean[41] == "tel 5551234, tel [phone]."
+
+
 def _luhn(digits: str) -> bool:
     return sum(sum(divmod(int(c) * (1 + i % 2), 10)) for i, c in enumerate(reversed(digits))) % 10 == 0
