@@ -27,9 +27,14 @@ FORMATS = {
     "card": (r"[0-9](?:[\x20-]?+[0-9])++", r"[0-9](?:[\x20-]?[0-9]){13}"),
     "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", r"\+[0-9]"),
 }
-#: Tokens that may be identifiers: white-space separated, with enough digits.
-TOKEN = r"(?<!\S)\S*?[0-9]\S*+"
-TOKEN_DIGITS = 6
+#: Tokens that may be identifiers: numbers, also in groups with spaces between,
+#: and white-space separated tokens with a digit or an at sign.
+_GROUP = r"[0-9]++(?:[().-]++[0-9]++)*+\)?+"
+_SIGN = r"(?:@|[(\[]at[)\]])"
+TOKEN = rf"(?<!\S)(?:[+(]?{_GROUP}(?:\x20\(?{_GROUP})*+\S*+|\S*?(?:[0-9]|{_SIGN})\S*+)"
+ADDRESS = rf"[\p{{L}}\p{{N}}]{_SIGN}[\p{{L}}\p{{N}}]"
+#: Digits of a candidate that is no address: half those of the shortest seed.
+TOKEN_DIGITS = 2
 #: Punctuation before and after a token, which is not part of it.
 OPENING, CLOSING = r"^(?:[^\p{L}\p{N}+(]|\((?![0-9]))++", r"(?<![^\p{L}\p{N}])[^\p{L}\p{N}]++$"
 
@@ -106,13 +111,13 @@ def fixed_formats(docs: DataFrame) -> DataFrame:
     have neither."""
     text, none = F.col("text"), F.array().cast(_SPANS)
     found = {k: F.when(text.rlike(gate), _matches(text, p)).otherwise(none) for k, (p, gate) in FORMATS.items()}
-    found["token"] = F.when(text.rlike("[0-9]"), F.transform(_matches(text, TOKEN), _bare)).otherwise(none)
+    found["token"] = F.when(text.rlike(rf"[0-9]|{_SIGN}"), F.transform(_matches(text, TOKEN), _bare)).otherwise(none)
     rest = [c for c in docs.columns if c != "text"]
     df = docs.select(*rest, *[v.alias(f"_{k}") for k, v in found.items()])
 
     def shaped(k: str, number: int) -> Column:
         keep = (lambda s: _valid(k, s["value"])) if k in KINDS else (
-            lambda s: F.length(_digits(s["value"])) >= TOKEN_DIGITS)
+            lambda s: s["value"].rlike(ADDRESS) | (F.length(_digits(s["value"])) >= TOKEN_DIGITS))
         return F.transform(F.filter(f"_{k}", keep), lambda s: F.struct(
             s["start"].alias("start"), F.lit(number).alias("kind"), s["end"].alias("end"),
             s["value"].alias("value"), _context(s["before"]).alias("context")))
@@ -122,9 +127,17 @@ def fixed_formats(docs: DataFrame) -> DataFrame:
     return df.withColumn("tokens", F.filter("tokens", _apart))
 
 
+def _fits(value: Column, kind: Column, least: Column) -> Column:
+    """Whether a token has the shape of its pattern's seeds: an address for
+    email, else a number with at least half the digits of the shortest."""
+    number = ~value.rlike(ADDRESS) & (2 * F.length(_digits(value)) >= least)
+    return F.when(kind == KINDS.index("email"), value.rlike(ADDRESS)).otherwise(number)
+
+
 def context_patterns(found: DataFrame) -> DataFrame:
-    """(context, kind) of the patterns that are certain enough, by scoring the
-    graph of contexts and the values they precede.
+    """(context, kind, least) of the patterns that are certain enough, with the
+    fewest digits of their seeds, by scoring the graph of contexts and the
+    values they precede.
 
     A pattern's score for a kind is the mean belief in its values, counting one
     unknown value more; a value's belief follows from all patterns before it,
@@ -136,7 +149,8 @@ def context_patterns(found: DataFrame) -> DataFrame:
     known = seeds.select("value", "kind", F.lit(1.0).alias("belief")).distinct()
     edges = stored(seeds.select("context", "value").union(others).where("context IS NOT NULL").distinct(), "pii-edges")
     sizes = edges.groupBy("context").agg(F.count("*").alias("values"))
-    enough = (seeds.where("context IS NOT NULL").groupBy("context", "kind").agg(F.count("*").alias("seeds"))
+    enough = (seeds.where("context IS NOT NULL").groupBy("context", "kind").agg(
+        F.count("*").alias("seeds"), F.min(F.length(_digits(F.col("value")))).alias("least"))
               .where(F.col("seeds") >= SUPPORT).join(sizes, "context"))
     enough = stored(enough, "pii-contexts")
     edges = edges.join(enough.select("context").distinct(), "context")
@@ -145,13 +159,13 @@ def context_patterns(found: DataFrame) -> DataFrame:
         patterns = stored(
             edges.join(belief, "value").groupBy("context", "kind").agg(F.sum("belief").alias("sum"))
             .join(enough, ["context", "kind"])
-            .select("context", "kind", (F.col("sum") / (F.col("values") + 1)).alias("score")), "pii-patterns")
+            .select("context", "kind", "least", (F.col("sum") / (F.col("values") + 1)).alias("score")), "pii-patterns")
         derived = (edges.join(patterns.where(F.col("score") >= BELIEF), "context").groupBy("value", "kind")
                    .agg((1 - F.exp(F.sum(F.log(1 - F.col("score"))))).alias("belief")))
         belief = known.union(derived).groupBy("value", "kind").agg(F.max("belief").alias("belief"))
     best = patterns.where(F.col("score") >= CERTAIN).groupBy("context").agg(
-        F.max(F.struct("score", -F.col("kind"))).alias("best"))
-    return best.select("context", (-F.col("best")["col2"]).alias("kind"))
+        F.max(F.struct("score", (-F.col("kind")).alias("order"), "least")).alias("best"))
+    return best.select("context", (-F.col("best")["order"]).alias("kind"), F.col("best")["least"].alias("least"))
 
 
 def with_discovered(found: DataFrame) -> DataFrame:
@@ -160,6 +174,7 @@ def with_discovered(found: DataFrame) -> DataFrame:
     ``found`` must be a stored table with a unique ``row_id``."""
     tokens = found.select("row_id", F.explode("tokens").alias("t")).select("row_id", F.col("t.context").alias("context"), "t")
     new = (tokens.join(context_patterns(found), "context")
+           .where(_fits(F.col("t.value"), F.col("kind"), F.col("least")))
            .groupBy("row_id").agg(F.collect_list(F.struct(
                F.col("t.start").alias("start"), "kind", F.col("t.end").alias("end"),
                F.col("t.value").alias("value"), "context")).alias("new")))

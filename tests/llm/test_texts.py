@@ -185,5 +185,17 @@ def test_context_patterns_bear_punctuation(spark):
     assert clean[41] == "tel 5551234, tel [phone]."
 
 
+def test_context_finds_identifiers_of_other_formats(spark):
+    """All names and numbers here are made up for the test."""
+    rows = ["please write to alice@localhost now", "please write to bob(at)example.com, thanks",
+            "my number is 555 010 0000 now", "my number is 7 now"]
+    rows += [f"please write to user{i}@example.org now" for i in range(20)]
+    rows += [f"my number is +1555010{i} now" for i in range(1000, 1020)]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in personal_data.redact(docs).collect()}
+    assert [clean[i] for i in range(4)] == [
+        "please write to [email] now", "please write to [email], thanks", "my number is [phone] now", "my number is 7 now"]
+
+
 def _luhn(digits: str) -> bool:
     return sum(sum(divmod(int(c) * (1 + i % 2), 10)) for i, c in enumerate(reversed(digits))) % 10 == 0
