@@ -12,17 +12,28 @@ _BYTES = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64)
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 
-#: Text handled at once, in bytes; a longer text is handled alone.
-BLOCK_BYTES = 1 << 20
+#: Text handled at once, in bytes; of a longer text, the words are hashed in
+#: stretches of this size.
+BLOCK_BYTES = 1 << 18
+#: Powers of a base that a process keeps; longer runs are worked out anew.
+KEPT_POWERS = 1 << 20
 
 
 @cache
-def _powers(size: int, base: int) -> np.ndarray:
+def _kept_powers(base: int) -> np.ndarray:
+    return _new_powers(KEPT_POWERS, base)
+
+
+def _new_powers(size: int, base: int) -> np.ndarray:
     out = np.full(size, base, np.uint64)
-    out[0] = 1
+    out[:1] = 1
     return np.multiply.accumulate(out)
 
 
+def _powers(size: int, base: int) -> np.ndarray:
+    return _kept_powers(base)[:size] if size <= KEPT_POWERS else _new_powers(size, base)
+
+
 def scramble(x: np.ndarray) -> np.ndarray:
     """Spread every bit of 64-bit integers over the whole result."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -33,20 +44,18 @@ def scramble(x: np.ndarray) -> np.ndarray:
 def rolling_hashes(data: np.ndarray, size: int) -> np.ndarray:
     """64-bit hash of the ``size`` bytes from each place on, as many as fit."""
     places = max(len(data) - size + 1, 0)
-    most = 1 << max(20, int(len(data)).bit_length())
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTES[data] * _powers(most, int(_BASE))[:len(data)], out=sums[1:])
-    return scramble((sums[size:] - sums[:places]) * _powers(most, pow(int(_BASE), -1, 1 << 64))[:places])
+    np.cumsum(_BYTES[data] * _powers(len(data), int(_BASE)), out=sums[1:])
+    return scramble((sums[size:] - sums[:places]) * _powers(places, pow(int(_BASE), -1, 1 << 64)))
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hashes of the byte spans [start, end) of ``data``; equal spans
     hash alike wherever they lie. For spans of under a thousand bytes, or
     words: unequal ones collide only by chance."""
-    size = 1 << max(20, int(len(data)).bit_length())
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTES[data] * _powers(size, int(_BASE))[:len(data)], out=sums[1:])
-    inverse = _powers(size, pow(int(_BASE), -1, 1 << 64))
+    np.cumsum(_BYTES[data] * _powers(len(data), int(_BASE)), out=sums[1:])
+    inverse = _powers(len(data), pow(int(_BASE), -1, 1 << 64))
     return scramble((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
 
 
@@ -69,13 +78,20 @@ def joined(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return data, np.concatenate([[0], np.cumsum([len(t) + 1 for t in texts])])
 
 
-def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words (runs of characters other than ASCII white space)
-    of the texts in order, and each text's first word, with their total last."""
+def word_hashes(texts: list[bytes], gaps: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of the texts in order, and each text's first word,
+    with their total last. Words are runs of bytes that ``gaps`` does not
+    mark; by default these are ASCII white space."""
     data, begins = joined(texts)
-    edges = np.flatnonzero(np.diff(_SPACE[data], prepend=True, append=True))
+    edges = np.flatnonzero(np.diff(gaps[data], prepend=True, append=True))
     starts, ends = edges[::2], edges[1::2]
-    return span_hashes(data, starts, ends), np.searchsorted(starts, begins)
+    out, i = np.empty(len(starts), np.uint64), 0
+    while i < len(starts):
+        begin = starts[i]
+        j = max(int(np.searchsorted(ends, begin + BLOCK_BYTES, "right")), i + 1)
+        out[i:j] = span_hashes(data[begin:ends[j - 1]], starts[i:j] - begin, ends[i:j] - begin)
+        i = j
+    return out, np.searchsorted(starts, begins)
 
 
 def lowered(text: str | None) -> bytes:

@@ -16,11 +16,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.llm.common import held_out, read_documents, stored
-from crashlens.llm.hashing import blocks, joined, lowered, word_hashes
+from crashlens.llm.hashing import BLOCK_BYTES, blocks, joined, lowered, word_hashes
 from crashlens.sources.tables import read_table
 
 #: Bits of a feature's hash (a row of the embedding table), vector length, and character n-gram lengths.
@@ -33,29 +34,31 @@ FIT_DOCUMENTS = 4_000
 GOOD = 0.7
 
 
-def feature_rows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Table rows of all features of lower-case texts: words, pairs of
-    neighbouring words, and n-grams that lie inside a word or touch its edge;
-    and for each feature the text it belongs to. A pair is hashed so that a
-    repeated word gives one and the same feature, whatever the word."""
+def feature_rows(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Table rows of the features of lower-case texts, and for each feature the
+    text it belongs to, in portions of bounded size however long a text is.
+
+    Features are words, pairs of neighbouring words, and n-grams that lie
+    inside a word or touch its edge. A pair is hashed so that a repeated word
+    gives one and the same feature, whatever the word."""
     data, begins = joined(texts)
     words, first = word_hashes(texts)
-    of_word = np.repeat(np.arange(len(texts)), np.diff(first))
+    of_word = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(first))
+    yield (words >> np.uint64(64 - BITS)).astype(np.int32), of_word
     pair = of_word[1:] == of_word[:-1]
-    rows = [words >> np.uint64(64 - BITS), (words[1:] ^ words[:-1])[pair] >> np.uint64(64 - BITS)]
-    owners = [of_word, of_word[1:][pair]]
-    codes = np.where(data < 33, 32, data).astype(np.uint64)
-    of_byte = np.repeat(np.arange(len(texts)), np.diff(begins))
-    for n in NGRAMS:
-        size = max(len(codes) - n + 1, 0)
-        gram, inside = np.full(size, n, np.uint64), np.ones(size, bool)
-        for i in range(n):
-            gram = (gram << np.uint64(8)) | codes[i:i + size]
-            inside &= (codes[i:i + size] != 32) | (i in (0, n - 1))
-        inside &= of_byte[:size] == of_byte[n - 1:]
-        rows.append((gram[inside] * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - BITS))
-        owners.append(of_byte[:size][inside])
-    return np.concatenate(rows).astype(np.int64), np.concatenate(owners)
+    yield ((words[1:] ^ words[:-1])[pair] >> np.uint64(64 - BITS)).astype(np.int32), of_word[1:][pair]
+    for begin in range(0, len(data), BLOCK_BYTES):
+        part = data[begin:begin + BLOCK_BYTES + max(NGRAMS) - 1]
+        codes = np.where(part < 33, 32, part).astype(np.uint64)
+        of_byte = (np.searchsorted(begins, np.arange(begin, begin + len(part)), "right") - 1).astype(np.int32)
+        for n in NGRAMS:
+            size = max(min(len(codes) - n + 1, BLOCK_BYTES), 0)
+            gram, inside = np.full(size, n, np.uint64), of_byte[:size] == of_byte[n - 1:n - 1 + size]
+            for i in range(n):
+                gram = (gram << np.uint64(8)) | codes[i:i + size]
+                inside &= (codes[i:i + size] != 32) | (i in (0, n - 1))
+            gram = gram[inside] * np.uint64(0x9E3779B97F4A7C15)
+            yield (gram >> np.uint64(64 - BITS)).astype(np.int32), of_byte[:size][inside]
 
 
 @dataclass
@@ -76,17 +79,22 @@ class Classifier:
         lean = (self.vectors @ (self.output[:, 1] - self.output[:, 0])).astype(np.float64)
         texts, margins = [lowered(t) for t in texts], []
         for i, j in blocks(texts):
-            rows, owners = feature_rows(texts[i:j])
-            counts = np.bincount(owners, minlength=j - i)
-            margins.append(np.bincount(owners, lean[rows], j - i) / np.maximum(counts, 1))
+            counts, sums = np.zeros(j - i), np.zeros(j - i)
+            for rows, owners in feature_rows(texts[i:j]):
+                counts += np.bincount(owners, minlength=j - i)
+                sums += np.bincount(owners, lean[rows], j - i)
+            margins.append(sums / np.maximum(counts, 1))
         margin = np.concatenate([np.empty(0), *margins]) + (self.bias[1] - self.bias[0])
         return 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
 
 
 def _bag(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     """Distinct features of a whole text and their shares."""
-    rows, counts = np.unique(feature_rows([lowered(text)])[0], return_counts=True)
-    return rows, (counts / max(counts.sum(), 1)).astype(np.float32)
+    counts = np.zeros(1 << BITS, np.int64)
+    for rows, _ in feature_rows([lowered(text)]):
+        counts += np.bincount(rows, minlength=1 << BITS)
+    rows = np.flatnonzero(counts)
+    return rows, (counts[rows] / max(counts.sum(), 1)).astype(np.float32)
 
 
 def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,21 +149,26 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = FIT_DOCUMENTS, **trainin
     rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
             .select("text", F.col("label").cast("int").alias("label"))
             .mapInArrow(_bags, "label int, rows binary, shares binary"))
-    found = sorted((r.label, bytes(r.rows), bytes(r.shares)) for r in stored(rows, "quality-bags").limit(2 * most).collect())
+    # Repeated ids may bring more rows than labels; a hash chooses among them.
+    rows = stored(rows, "quality-bags").orderBy(F.xxhash64("rows", "shares"), "label").limit(most)
+    found = sorted((r.label, bytes(r.rows), bytes(r.shares)) for r in rows.collect())
     bags = [(np.frombuffer(r, np.int32), np.frombuffer(s, np.float32)) for _, r, s in found]
     return train(np.array([x[0] for x in found], np.int64), bags, **training)
 
 
-def score(docs: DataFrame, model: Classifier) -> DataFrame:
-    """Add ``score``, the probability of label 1, to rows that have ``text``;
-    an existing column of that name is replaced."""
+def score(docs: DataFrame, model: Classifier, text: str = "text") -> DataFrame:
+    """Add ``score``, the probability of label 1, to the rows; an existing
+    column of that name is replaced. ``text`` names the column that holds the
+    text, or a field of a column, as in ``row.text``."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
     rest = [c for c in docs.columns if c != "score"]
     schema = docs.select(*rest).withColumn("score", F.lit(0.0)).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = shared.value.score(batch.column("text").to_pylist())
+            column, *field = text.split(".")
+            texts = pc.struct_field(batch.column(column), field) if field else batch.column(column)
+            scores = shared.value.score(texts.to_pylist())
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())], [*rest, "score"])
 
     return docs.select(*rest).mapInArrow(run, schema)

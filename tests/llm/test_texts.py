@@ -47,6 +47,17 @@ def test_predicted_vocabulary_grows_with_the_documents(spark):
     assert len(np.unique(chances)) > 4900
 
 
+def test_word_ids_equal_the_whole_tokenizer():
+    from tokenizers import Tokenizer
+
+    path = packing.tokenizer_file()
+    full, words = Tokenizer.from_file(path), packing.WordTokenizer(path)
+    texts = [f"A{chr(c)}'S{chr(c)}b1\u00b2 \u00df{chr(c)}\n{more}" for c in range(1, 0x400)
+             for more in ("Don't STOP", "\u03a3x\u0301 \u6587 <|endoftext|>")]
+    for text in texts:
+        assert words.ids(text) == np.array(full.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+
 def test_packing_is_an_exact_round_trip(odd_docs, odd_rows, no_docs):
     from tokenizers import Tokenizer
 
@@ -82,6 +93,18 @@ def test_windows_keep_the_mixture():
     assert all(abs(s - 0.75) < 0.2 for s in shares) and abs(np.mean(shares) - 0.75) < 0.03
 
 
+def test_windows_meet_given_proportions(spark):
+    rows = [(i, "a b c d e f g h i j " * 20, "web" if i % 4 else "books") for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    pieces = packing.pack(docs, packing.tokenizer_file(), 512, {"web": 1, "books": 1}).collect()
+    assert sum(p.length for p in pieces) == 400 * 201
+    tokens = defaultdict(Counter)
+    for p in pieces:
+        tokens[p.sequence_id][p.source] += p.length
+    early = [tokens[s] for s in sorted(tokens)[:60]]
+    assert np.mean([t["web"] / sum(t.values()) for t in early]) == pytest.approx(0.5, abs=0.03)
+
+
 def test_languages_of_held_out_texts(spark, odd_docs, no_docs):
     made = {"xx": "aeiou", "yy": "bcdfg", "zz": "äöüßé"}
     text = lambda lang, i: "".join(chr(ord(c)) if c == " " else made[lang][ord(c) % 5] for c in prose(i, 80))
