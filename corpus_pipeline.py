@@ -21,8 +21,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier, learned from the
     labelled ones among them, rejects."""
     model = quality_classifier.fit(docs, quality_classifier.quality_labels(spark, sf_dir))
-    rows = docs.select(F.struct("*").alias("row"), "text")
-    return quality_classifier.score(rows, model).where(F.col("score") >= quality_classifier.GOOD).select("row.*")
+    rows = docs.select(F.struct("*").alias("row"))
+    return quality_classifier.score(rows, model, "row.text").where(F.col("score") >= quality_classifier.GOOD).select("row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
