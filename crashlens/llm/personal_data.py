@@ -4,12 +4,15 @@ Addresses, numbers and phone numbers of fixed format are found by pattern and
 checked. They then serve as seeds: the two words before a seed form a lexical
 pattern, the patterns and the tokens they precede form a graph, and scores pass
 between both sides for a few rounds. A pattern that mostly precedes known
-identifiers of one kind marks the other tokens it precedes as that kind. All
-steps are DataFrame expressions; places count code points.
+identifiers of one kind marks the other tokens it precedes as that kind, and
+what is found with certainty is a seed of the next round. All steps are DataFrame
+expressions whose work is in proportion to the text; places count code points.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,8 +41,11 @@ TOKEN_DIGITS = 2
 #: Punctuation before and after a token, which is not part of it.
 OPENING, CLOSING = r"^(?:[^\p{L}\p{N}+(]|\((?![0-9]))++", r"(?<![^\p{L}\p{N}])[^\p{L}\p{N}]++$"
 
-#: Characters before a match in which its two words of context are sought.
-CONTEXT = 60
+#: Characters before a match, and matches before it, in which its two words of
+#: context are sought.
+CONTEXT, MATCHES = 60, 8
+#: Entries added up at once in an array, and characters of a text cut at once.
+RUN, PIECE = 64, 1024
 #: Rounds of scoring, distinct seeds that a pattern needs, and the scores at
 #: which a pattern passes belief on and at which it marks new identifiers.
 ROUNDS, SUPPORT, BELIEF, CERTAIN = 3, 5, 0.5, 0.8
@@ -47,23 +53,53 @@ ROUNDS, SUPPORT, BELIEF, CERTAIN = 3, 5, 0.5, 0.8
 _SPANS = "array<struct<start:int,end:int,value:string,before:string>>"
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is worked out once, however often it is named."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _running(values: Column, merge: Callable[[Column, Column], Column]) -> Column:
+    """Running totals of an array of non-negative integers, by sum or maximum.
+
+    An array grows by copying, so short runs are added up first, and each is
+    then moved by what comes before it."""
+    zero = F.lit(0).cast("long")
+
+    def grown(out: Column, x: Column) -> Column:
+        return F.concat(out, F.array(merge(F.element_at(out, -1), x)))
+
+    def runs(v: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.floor((F.size(v) - 1) / RUN).cast("int")), lambda r: F.aggregate(
+            F.slice(v, r * RUN + 1, F.lit(RUN)), F.array(zero), grown))
+
+    def moved(parts: Column) -> Column:
+        before = F.aggregate(parts, F.array(zero), lambda out, part: grown(out, F.element_at(part, -1)))
+        return F.flatten(F.zip_with(parts, F.slice(before, F.lit(1), F.size(parts)), lambda part, base: F.transform(
+            F.slice(part, F.lit(2), F.lit(RUN)), lambda x: merge(base, x))))
+
+    return _let(values, lambda v: F.when(F.size(v) > 0, _let(runs(v), moved)).otherwise(F.array().cast("array<long>")))
+
+
 def _matches(text: Column, pattern: str) -> Column:
     """Leftmost non-overlapping matches with their places. What lies between
     matches is split off by the same pattern, so lengths add up to places."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     steps = F.filter(F.zip_with(F.split(text, pattern, -1), found, lambda g, v: F.struct(g.alias("g"), v.alias("v"))),
                      lambda s: s["v"].isNotNull())
+    last = lambda c: F.right(c, F.lit(CONTEXT))
+
+    def placed(steps: Column) -> Column:
+        def before(s: Column, i: Column) -> Column:
+            first = F.greatest(i - MATCHES, F.lit(0))
+            earlier = F.transform(F.slice(steps, first + 1, i - first), lambda e: F.concat(last(e["g"]), last(e["v"])))
+            return last(F.concat(F.array_join(earlier, ""), last(s["g"])))
 
-    def add(state: Column, s: Column) -> Column:
-        start = state["at"] + F.length(s["g"])
-        end = start + F.length(s["v"])
-        last = lambda *parts: F.right(F.concat(*[F.right(p, F.lit(CONTEXT)) for p in parts]), F.lit(CONTEXT))
-        return F.struct(end.alias("at"), last(state["read"], s["g"], s["v"]).alias("read"), F.concat(
-            state["out"], F.array(F.struct(start.alias("start"), end.alias("end"), s["v"].alias("value"),
-                                           last(state["read"], s["g"]).alias("before")))).alias("out"))
+        ends = _running(F.transform(steps, lambda s: (F.length(s["g"]) + F.length(s["v"])).cast("long")), lambda a, b: a + b)
+        read = F.transform(steps, lambda s, i: F.struct(s["v"].alias("value"), before(s, i).alias("before")))
+        return F.zip_with(read, ends, lambda s, end: F.struct(
+            (end - F.length(s["value"])).cast("int").alias("start"), end.cast("int").alias("end"), s["value"], s["before"]))
 
-    return F.aggregate(steps, F.struct(F.lit(0).alias("at"), F.lit("").alias("read"), F.array().cast(_SPANS).alias("out")),
-                       add, lambda s: s["out"])
+    return _let(steps, placed).cast(_SPANS)
 
 
 def _bare(s: Column) -> Column:
@@ -99,9 +135,15 @@ def _context(before: Column) -> Column:
     return F.when(F.size(words) >= 2, F.array_join(F.slice(words, -2, 2), " "))
 
 
-def _apart(t: Column) -> Column:
-    """Whether a token overlaps none of the ``spans``."""
-    return ~F.exists("spans", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"]))
+def _apart(tokens: Column, spans: Column) -> Column:
+    """The tokens that overlap none of the spans: up to a token's end, no span
+    may have begun that reaches beyond the token's start."""
+    marks = F.array_sort(F.concat(
+        F.transform(tokens, lambda t: F.struct(t["end"].alias("at"), F.lit(0).alias("order"), F.lit(0).alias("reach"), t.alias("token"))),
+        F.transform(spans, lambda s: F.struct(s["start"].alias("at"), F.lit(1).alias("order"), s["end"].alias("reach"), F.lit(None).alias("token")))))
+    reach = lambda m: _running(F.transform(m, lambda x: x["reach"].cast("long")), F.greatest)
+    free = lambda m: F.zip_with(m, reach(m), lambda x, r: F.when(r <= x["token"]["start"], x["token"]))
+    return F.filter(_let(marks, free), lambda t: t.isNotNull())
 
 
 def fixed_formats(docs: DataFrame) -> DataFrame:
@@ -124,7 +166,7 @@ def fixed_formats(docs: DataFrame) -> DataFrame:
 
     spans = F.array_sort(F.concat(*[shaped(k, i) for i, k in enumerate(KINDS)]))
     df = df.select(*rest, spans.alias("spans"), shaped("token", -1).alias("tokens"))
-    return df.withColumn("tokens", F.filter("tokens", _apart))
+    return df.withColumn("tokens", F.when(F.size("spans") > 0, _apart(F.col("tokens"), F.col("spans"))).otherwise(F.col("tokens")))
 
 
 def _fits(value: Column, kind: Column, least: Column) -> Column:
@@ -140,8 +182,9 @@ def context_patterns(found: DataFrame) -> DataFrame:
     values they precede.
 
     A pattern's score for a kind is the mean belief in its values, counting one
-    unknown value more; a value's belief follows from all patterns before it,
-    and is 1 for seeds.
+    unknown value more. It needs SUPPORT certain values: seeds of fixed format,
+    or values that other patterns found. A value's belief follows from all
+    patterns before it whose values it resembles, and is 1 for seeds.
     """
     seeds = found.select(F.explode("spans").alias("s")).select("s.context", "s.value", "s.kind")
     others = found.select(F.explode("tokens").alias("s")).select("s.context", "s.value")
@@ -149,20 +192,18 @@ def context_patterns(found: DataFrame) -> DataFrame:
     known = seeds.select("value", "kind", F.lit(1.0).alias("belief")).distinct()
     edges = stored(seeds.select("context", "value").union(others).where("context IS NOT NULL").distinct(), "pii-edges")
     sizes = edges.groupBy("context").agg(F.count("*").alias("values"))
-    enough = (seeds.where("context IS NOT NULL").groupBy("context", "kind").agg(
-        F.count("*").alias("seeds"), F.min(F.length(_digits(F.col("value")))).alias("least"))
-              .where(F.col("seeds") >= SUPPORT).join(sizes, "context"))
-    enough = stored(enough, "pii-contexts")
-    edges = edges.join(enough.select("context").distinct(), "context")
     belief = known
     for _ in range(ROUNDS):
+        sure = F.when(F.col("belief") >= CERTAIN, F.length(_digits(F.col("value"))))
         patterns = stored(
-            edges.join(belief, "value").groupBy("context", "kind").agg(F.sum("belief").alias("sum"))
-            .join(enough, ["context", "kind"])
+            edges.join(belief, "value").groupBy("context", "kind")
+            .agg(F.sum("belief").alias("sum"), F.count(sure).alias("seeds"), F.min(sure).alias("least"))
+            .where(F.col("seeds") >= SUPPORT).join(sizes, "context")
             .select("context", "kind", "least", (F.col("sum") / (F.col("values") + 1)).alias("score")), "pii-patterns")
-        derived = (edges.join(patterns.where(F.col("score") >= BELIEF), "context").groupBy("value", "kind")
+        derived = (edges.join(patterns.where(F.col("score") >= BELIEF), "context")
+                   .where(_fits(F.col("value"), F.col("kind"), F.col("least"))).groupBy("value", "kind")
                    .agg((1 - F.exp(F.sum(F.log(1 - F.col("score"))))).alias("belief")))
-        belief = known.union(derived).groupBy("value", "kind").agg(F.max("belief").alias("belief"))
+        belief = stored(known.union(derived).groupBy("value", "kind").agg(F.max("belief").alias("belief")), "pii-belief")
     best = patterns.where(F.col("score") >= CERTAIN).groupBy("context").agg(
         F.max(F.struct("score", (-F.col("kind")).alias("order"), "least")).alias("best"))
     return best.select("context", (-F.col("best")["order"]).alias("kind"), F.col("best")["least"].alias("least"))
@@ -194,13 +235,25 @@ def redact(docs: DataFrame) -> DataFrame:
     text = F.col("row")["text"]
     names = F.array(*[F.lit(f"[{k}]") for k in KINDS])
 
-    def cut(state: Column, s: Column) -> Column:
-        new = F.struct(s["end"].alias("at"), F.concat(
-            state["out"], F.substring(text, state["at"] + 1, s["start"] - state["at"]), names[s["kind"]]).alias("out"))
-        return F.when(s["start"] >= state["at"], new).otherwise(state)
-
-    clean = F.aggregate("all_spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), cut,
-                        lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
+    def between(pieces: Column, start: Column, end: Column) -> Column:
+        """The text from ``start`` to ``end``, read from the pieces it lies in."""
+        first, last = F.floor(start / PIECE).cast("int"), F.floor(end / PIECE).cast("int")
+        head = F.substring(F.get(pieces, first), (start % PIECE + 1).cast("int"), F.when(
+            first == last, end - start).otherwise(F.lit(PIECE)).cast("int"))
+        tail = F.when(first < last, F.substring(F.get(pieces, last), F.lit(1), (end % PIECE).cast("int")))
+        return F.concat(F.coalesce(head, F.lit("")), F.array_join(F.slice(pieces, first + 2, F.greatest(last - first - 1, F.lit(0))), ""),
+                        F.coalesce(tail, F.lit("")))
+
+    def masked(pieces: Column) -> Column:
+        ends = _running(F.transform("all_spans", lambda s: s["end"].cast("long")), F.greatest)
+        return _let(ends, lambda reach: F.concat(
+            F.array_join(F.transform("all_spans", lambda s, i: F.when(
+                s["start"] >= F.coalesce(F.get(reach, i - 1), F.lit(0)),
+                F.concat(between(pieces, F.coalesce(F.get(reach, i - 1), F.lit(0).cast("long")), s["start"]), names[s["kind"]]))), ""),
+            between(pieces, F.element_at(reach, -1), F.length(text))))
+
+    # Overlapping finds are cut as one, up to the furthest end.
+    clean = _let(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0)), masked)
     clean = F.when(F.size("all_spans") > 0, clean).otherwise(text)
     return found.select(*[clean.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
+import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -220,5 +222,49 @@ def test_context_finds_identifiers_of_other_formats(spark):
         "please write to [email] now", "please write to [email], thanks", "my number is [phone] now", "my number is 7 now"]
 
 
+def test_discovered_identifiers_lead_to_new_patterns(spark):
+    """All numbers here are made up for the test. Numbers of an own format are
+    known from the first context only; they reveal the second one."""
+    rows = [f"dial phone no +1555010{i} now" for i in range(1000, 1060)]
+    rows += [f"dial phone no 7-{i}-333 now" for i in range(10, 18)]
+    rows += [f"or try desk 7-{i}-333 now" for i in range(10, 18)] + ["or try desk 9-99-444 now"]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in personal_data.redact(docs).collect()}
+    assert clean[60] == "dial phone no [phone] now" and clean[len(rows) - 1] == "or try desk [phone] now"
+
+
+def test_many_numbers_take_time_in_proportion(spark):
+    """All addresses here are made up for the test; overlapping finds go as one."""
+    rows = ["ask +1 555 0100000@x.org now", " ".join(f"{i} 10.0.{i % 256}.7 w\U0001F600" for i in range(50_000)), "x 1 " * 100_000]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    begin = time.monotonic()
+    clean = {r.doc_id: r.text for r in personal_data.redact(docs).collect()}
+    assert time.monotonic() - begin < 90
+    assert clean[0] == "ask [phone] now" and clean[2] == rows[2]
+    assert clean[1] == " ".join(f"{i} [ip] w\U0001F600" for i in range(50_000))
+
+
+FORMATS = {
+    "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
+    "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
+
+
+def test_fixed_formats_equal_a_plain_search(spark):
+    """Random strings of the characters that the formats use, made up for the test."""
+    rng = random.Random(4)
+    rows = ["".join(rng.choice(["1", "7", "42", "255", "4111111111111111", "+1", " ", "-", ".", ".", "@", "a", "b.c", "(", "\n", "é"])
+                    for _ in range(rng.randint(0, 120))) for _ in range(400)]
+    found = personal_data.fixed_formats(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string"))
+    for r in found.select("doc_id", "spans").collect():
+        want = []
+        for kind, (name, pattern) in enumerate(FORMATS.items()):
+            for m in re.finditer(pattern, rows[r.doc_id]):
+                digits = re.sub("[^0-9]", "", m[0])
+                if {"email": True, "ip": all(int(x) < 256 for x in m[0].split(".")) if name == "ip" else None,
+                        "card": 14 <= len(digits) <= 19 and _luhn(digits), "phone": 10 <= len(digits) <= 15}[name]:
+                    want.append((m.start(), kind, m.end()))
+        assert [(s.start, s.kind, s.end) for s in r.spans] == sorted(want)
+
+
 def _luhn(digits: str) -> bool:
     return sum(sum(divmod(int(c) * (1 + i % 2), 10)) for i, c in enumerate(reversed(digits))) % 10 == 0
