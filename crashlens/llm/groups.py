@@ -11,6 +11,16 @@ from crashlens.llm.common import stored
 
 #: Most rows of one group that a task gets from either side of a comparison.
 CHUNK_ROWS = 1024
+#: Tasks among which the links of one node are dealt.
+SPREAD = 16
+
+
+def _with_least(links: DataFrame, least: DataFrame) -> DataFrame:
+    """Join ``least`` (a, m) to the links (a, b) without sending all links of a
+    node to one task."""
+    part = F.pmod(F.xxhash64("b"), F.lit(SPREAD)).cast("int")
+    copies = least.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    return links.withColumn("part", part).join(copies, ["a", "part"])
 
 
 def connected(edges: DataFrame) -> DataFrame:
@@ -19,17 +29,17 @@ def connected(edges: DataFrame) -> DataFrame:
 
     Each round hangs every node's larger neighbours, then its smaller ones,
     below the smallest node it knows; the rounds needed grow with the logarithm
-    of the longest path. Only minima per node are aggregated, so a node with
-    very many links does no harm.
+    of the longest path. Only minima per node are aggregated, and the links of one
+    node are joined in several tasks, so a node with very many does no harm.
     """
     state = None
     while True:
         both = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        far = stored(both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        far = stored(_with_least(both.where("b > a"), least).select(F.col("b").alias("a"), F.col("m").alias("b"))
                      .where("a != b").distinct(), "links")
         low = far.groupBy("a").agg(F.min("b").alias("m"))
-        edges = stored(far.join(low, "a").select(F.explode(F.array(
+        edges = stored(_with_least(far, low).select(F.explode(F.array(
             F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("e"))
             .select("e.*").where("a != b").distinct(), "links")
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()

@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.llm.common import WORD, read_documents, stored
+from crashlens.llm.common import WORD, read_documents, small_side, stored
 from crashlens.llm.groups import connected, side_by_side
 from crashlens.llm.hashing import blocks, lowered, scramble, word_hashes
 
@@ -251,17 +251,19 @@ def near_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) ->
 
 
 def without_near_copies(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
-    """Keep one document of each group, the one with the smallest id; of rows
-    that repeat this id one stays. Documents without words all stay, and so
-    does every column."""
-    groups = near_groups(docs, words, percent)
-    wordless = groups.where("n_shingles = 0 OR doc_id IS NULL").select("doc_id").distinct()
-    heads = groups.where("n_shingles > 0 AND doc_id = component_id").select("doc_id").distinct()
-    rows = docs.select(F.struct("*").alias("row"), "doc_id")
-    first = rows.join(heads, "doc_id").dropDuplicates(["doc_id"])
-    others = rows.alias("r").join(wordless.alias("w"), F.expr("r.doc_id <=> w.doc_id"), "left_semi")
-    return first.select("row.*").unionByName(others.where(~F.coalesce(F.col("row.text"), F.lit("")).rlike(WORD)
-                                                          | F.col("doc_id").isNull()).select("row.*"))
+    """Keep one document of each group, the one with the smallest id (a null id
+    comes last). Documents without words all stay, and so does every column.
+
+    Rows are told apart by id and text, so different texts that share an id are
+    different documents; of rows that repeat both, one stays."""
+    wordy = F.coalesce("text", F.lit("")).rlike(WORD)
+    keyed = docs.where(wordy).select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("key"))
+    groups = near_groups(keyed.select(F.col("key").alias("doc_id"), F.col("row.text").alias("text")), words, percent)
+    ids = keyed.select("key", F.col("row.doc_id").alias("id")).distinct()
+    heads = (groups.select(F.col("doc_id").alias("key"), "component_id").distinct().join(ids, "key")
+             .groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull(), "id", "key")).alias("head")))
+    heads = small_side(stored(heads.select("head.key"), "near-kept"))
+    return keyed.join(heads, "key").dropDuplicates(["key"]).select("row.*").unionByName(docs.where(~wordy))
 
 
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,10 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import Row
 
 from crashlens.llm import embedding_duplicates, near_duplicates, repeated_passages
+from tests.llm.conftest import prose
 
 
 def test_removed_passages_match_brute_force(odd_docs, odd_rows, no_docs):
@@ -85,6 +87,13 @@ def test_one_of_each_near_copy_group_stays(odd_docs, no_docs):
     assert near_duplicates.without_near_copies(no_docs).count() == 0
 
 
+def test_different_texts_that_share_an_id_all_stay(spark):
+    rows = [(1, prose(1, 80)), (1, prose(2, 80)), (1, prose(3, 80)), (2, prose(1, 80) + " end"), (None, prose(2, 80)),
+            (None, prose(4, 80)), (None, prose(4, 80)), (3, None), (3, None)]
+    kept = near_duplicates.without_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(str, kept)) == sorted(str(Row(doc_id=i, text=t)) for i, t in [*rows[:3], rows[5], *rows[7:]])
+
+
 def test_embedding_links(spark):
     rng = np.random.default_rng(5)
     base = rng.normal(size=(40, 64))
