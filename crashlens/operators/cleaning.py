@@ -9,10 +9,11 @@ reaches the Spark driver; the rest is lazy column expressions.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -158,18 +159,29 @@ def impute_mode(df: DataFrame, modes: Mapping[str, str]) -> DataFrame:
     )
 
 
-def cast_types(df: DataFrame) -> DataFrame:
-    """Cast text measures, times and severity to their types; unreadable
-    values become NULL instead of failing the job."""
-    doubles = ["start_lat", "start_lng", "distance_mi", "temperature_f", "humidity_pct",
-               "pressure_in", "visibility_mi", "wind_speed_mph"]
-    casts = {c: F.expr(f"try_cast(`{c}` AS DOUBLE)") for c in doubles if c in df.columns}
-    for c in ("start_time", "end_time"):
-        if c in df.columns:
-            casts[c] = F.expr(f"try_cast(`{c}` AS TIMESTAMP)")
-    if "severity" in df.columns:
-        casts["severity"] = F.expr("try_cast(`severity` AS INT)")
-    return df.withColumns(casts)
+def _readable(df: DataFrame, schema: T.StructType) -> dict[str, Column]:
+    """Text columns of ``df`` that have another type in ``schema``, cast to it;
+    what does not read as that type is NULL."""
+    types = _types(df)
+    return {f.name: F.col(f.name).try_cast(f.dataType) for f in schema.fields
+            if isinstance(types.get(f.name), T.StringType) and not isinstance(f.dataType, T.StringType)}
+
+
+def cast_types(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Cast text columns to their types in ``schema``; unreadable values become
+    NULL instead of failing the job."""
+    return df.withColumns(_readable(df, schema))
+
+
+def unreadable_values(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """One row per column of ``df``: its non-NULL values and how many of them
+    :func:`cast_types` cannot read, from one aggregate over the table."""
+    casts = _readable(df, schema)
+    rows = df.agg(F.array(*[F.struct(
+        F.lit(c).alias("column_name"), F.count(F.col(c)).alias("values"),
+        F.count_if(F.col(c).isNotNull() & casts[c].isNull() if c in casts else F.lit(False)).alias("unreadable"))
+        for c in df.columns]).alias("columns"))
+    return rows.select(F.inline("columns"))
 
 
 def rename_columns(df: DataFrame, mapping: Mapping[str, str] = UNIT_RENAMES) -> DataFrame:
@@ -264,25 +276,49 @@ def require_columns(df: DataFrame, subset: Sequence[str]) -> DataFrame:
     return df.na.drop(subset=list(subset))
 
 
+def exact_quantiles(df: DataFrame, column: str, shares: Sequence[float], bins: int = 1024) -> list[float]:
+    """For each share, the smallest value whose cumulative share reaches it.
+    NULL and NaN don't count; without values, the list is empty.
+
+    A pass over the column counts the values in ``bins`` even ranges and keeps
+    the one that holds the quantile, until a single value is left. No task holds
+    more than the counts, however many distinct values there are.
+    """
+    values = df.select(F.col(column).cast("double").alias("v")).where(C.is_number("v"))
+    n, low, high = values.agg(F.count("v"), F.min("v"), F.max("v")).first()
+    spans = [(low, high, max(math.ceil(share * n), 1)) for share in shares] if n else []
+    while any(lo < hi for lo, hi, _ in spans):
+        asked = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(lo).alias("lo"), F.lit(hi).alias("hi"))
+                          for i, (lo, hi, _) in enumerate(spans) if lo < hi])
+        # Halves keep the width of the widest span finite.
+        at = F.floor((F.col("v") / 2 - F.col("lo") / 2) / (F.col("hi") / 2 - F.col("lo") / 2) * bins)
+        counts = (values.select("v", F.inline(asked)).where("v BETWEEN lo AND hi")
+                  .groupBy("i", F.least(at, F.lit(bins - 1)).alias("bin"))
+                  .agg(F.count("v").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")))
+        for row in counts.orderBy("i", "bin").collect():
+            lo, hi, rank = spans[row.i]
+            if rank > 0:
+                # A negative rank marks a span whose bin is found.
+                spans[row.i] = (row.lo, row.hi, -rank) if rank <= row.n else (lo, hi, rank - row.n)
+        spans = [(lo, hi, abs(rank)) for lo, hi, rank in spans]
+    return [lo for lo, _, _ in spans]
+
+
 def iqr_fences(df: DataFrame, feature_col: str, approximate: bool = False,
                accuracy: int = 10000):
-    """(lower, upper) fence columns, Q1 - 1.5 IQR and Q3 + 1.5 IQR, as
-    scalar subqueries over the values that are neither NULL nor NaN.
+    """(lower, upper) fence columns, Q1 - 1.5 IQR and Q3 + 1.5 IQR, over the
+    values that are neither NULL nor NaN; NULL without any.
 
-    Exact quartiles are data values (the smallest value whose cumulative
-    share reaches the quantile). The approximate form uses a fixed-size
-    quantile sketch and suits inputs too large to sort.
+    Exact quartiles are data values. The approximate form uses a fixed-size
+    quantile sketch and reads the column once.
     """
-    values = df.where(C.is_number(feature_col))
-    if approximate:
-        q = values.agg(F.percentile_approx(feature_col, [0.25, 0.75], accuracy).alias("q"))
-    else:
-        q = values.agg(
-            F.array(
-                F.expr(f"percentile_disc(0.25) WITHIN GROUP (ORDER BY `{feature_col}`)"),
-                F.expr(f"percentile_disc(0.75) WITHIN GROUP (ORDER BY `{feature_col}`)"),
-            ).alias("q")
-        )
+    if not approximate:
+        found = exact_quantiles(df, feature_col, (0.25, 0.75))
+        low, high = found or (None, None)
+        spread = 1.5 * (high - low) if found else None
+        return (F.lit(low - spread), F.lit(high + spread)) if found else (F.lit(None), F.lit(None))
+    q = df.where(C.is_number(feature_col)).agg(
+        F.percentile_approx(feature_col, [0.25, 0.75], accuracy).alias("q"))
     bounds = q.select(
         (F.col("q")[0] - F.lit(1.5) * (F.col("q")[1] - F.col("q")[0])).alias("lo"),
         (F.col("q")[1] + F.lit(1.5) * (F.col("q")[1] - F.col("q")[0])).alias("hi"),

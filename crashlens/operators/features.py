@@ -41,17 +41,22 @@ def feature_pipeline(cleaned: DataFrame) -> DataFrame:
     return cleaned.withColumns(feature_columns())
 
 
+#: Most keys whose counts are copied to every task.
+BROADCAST_KEYS = 10_000
+
+
 def row_risk_score(df: DataFrame, key: str = "state") -> DataFrame:
     """Severity times the number of rows sharing the row's key.
 
-    The per-key counts are a partial aggregate joined back on the key (NULL
-    keys matching each other). Adaptive execution broadcasts the counts when
-    their measured size is small and splits skewed keys otherwise.
+    The counts are worked out first. If there are few keys, they are copied to
+    every task and the rows stay where they are; otherwise both sides are
+    joined by key. NULL keys match each other.
     """
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("Num_Accidents")).withColumnRenamed(
-        key, "_key"
-    )
-    joined = df.join(counts, df[key].eqNullSafe(counts["_key"]), "inner")
+    counts = df.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("Num_Accidents"))
+    known = counts.limit(BROADCAST_KEYS + 1).collect()
+    if len(known) <= BROADCAST_KEYS:
+        counts = F.broadcast(df.sparkSession.createDataFrame(known, counts.schema))
+    joined = df.join(counts, F.col(key).eqNullSafe(F.col("_key")))
     return joined.select(
         "id", key, "severity", "Num_Accidents",
         (F.col("severity").cast("long") * F.col("Num_Accidents")).alias("Risk_Score"),

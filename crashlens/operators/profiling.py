@@ -103,20 +103,24 @@ def histograms(df: DataFrame, columns: Sequence[str], bins: int = 30) -> DataFra
     )
 
 
+#: Bins of a density curve in each bandwidth.
+BINS = 1000
+
+
 def density_curve(df: DataFrame, column: str = "temperature_f", points: int = 200,
                   margin: float = 3.0) -> DataFrame:
     """Gaussian kernel density of a column on an even grid of ``points``
     from min - margin * h to max + margin * h, with Scott's bandwidth h = s * n^(-1/5).
 
-    Values are first counted per distinct value (a partial aggregate), then
-    each distinct value adds its weighted kernel to every grid point; the
-    work grows with the number of distinct values times the grid, not with
-    the number of rows, and the result is exact.
+    Values are first gathered in bins of h / BINS (a partial aggregate), and each
+    bin adds its kernels to every grid point, so the work depends on the range
+    of the values and not on how many there are. A bin counts with its mean and
+    variance, which leaves an error below BINS^-3 / (3 h) at any point, and none
+    where bins hold one value each.
     """
     values = df.select(C.nan_to_null(F.col(column).cast("double")).alias("v")).where(
         F.col("v").isNotNull()
     )
-    weighted = values.groupBy("v").agg(F.count(F.lit(1)).alias("w"))
     stats = values.agg(
         F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"),
         F.stddev_samp("v").alias("s"),
@@ -129,11 +133,14 @@ def density_curve(df: DataFrame, column: str = "temperature_f", points: int = 20
     start = lo - F.lit(margin) * h
     step = ((hi + F.lit(margin) * h) - start) / F.lit(points - 1)
     grid = F.sequence(F.lit(0), F.lit(points - 1))
-    contrib = weighted.where((n >= 2) & (h > 0)).select(
-        "v", "w", F.posexplode(grid).alias("point", "_i")
+    binned = values.where((n >= 2) & (h > 0)).groupBy(F.floor((F.col("v") - lo) / h * BINS)).agg(
+        F.count("v").alias("w"), F.avg("v").alias("v"), F.var_pop("v").alias("var"))
+    contrib = binned.select(
+        "v", "w", "var", F.posexplode(grid).alias("point", "_i")
     ).withColumn("x", start + F.col("point") * step)
     z = (F.col("x") - F.col("v")) / h
-    kernel = F.col("w") * F.exp(F.lit(-0.5) * z * z) / F.lit(math.sqrt(2 * math.pi))
+    spread = 1 + (z * z - 1) * F.col("var") / (2 * h * h)
+    kernel = F.col("w") * spread * F.exp(F.lit(-0.5) * z * z) / F.lit(math.sqrt(2 * math.pi))
     return contrib.groupBy("point", "x").agg(F.sum(kernel).alias("_k")).select(
         F.col("point").cast("int").alias("point"), "x", (F.col("_k") / (n * h)).alias("density")
     )

@@ -25,6 +25,17 @@ def keyed_uniform(columns: Sequence[str], seed: int) -> Column:
     return h.bitwiseAND(mask).cast("double") / F.lit(float(1 << _HASH_BITS))
 
 
+#: Column that :func:`keyed` adds.
+ROW_KEY = "row_key"
+
+
+def keyed(df: DataFrame) -> DataFrame:
+    """Add a key of each row's values. Taken before a table is cleaned, it
+    stays the same where filled-in means differ in their last bits, as they may
+    from run to run."""
+    return df.withColumn(ROW_KEY, F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]))
+
+
 def sample(df: DataFrame, fraction: float, seed: int, keyed: bool = False) -> DataFrame:
     """Bernoulli sample without replacement; ``keyed`` makes the choice
     depend only on each row's values."""
@@ -48,7 +59,8 @@ def class_counts(df: DataFrame, label: str) -> DataFrame:
     return df.groupBy(label).agg(F.count(F.lit(1)).alias("count"))
 
 
-def undersample(df: DataFrame, label: str, target: int | None = None, seed: int = 42) -> DataFrame:
+def undersample(df: DataFrame, label: str, target: int | None = None, seed: int = 42,
+                key_columns: Sequence[str] | None = None) -> DataFrame:
     """Keep each row of class k with probability min(1, m / c_k), where c_k
     is the class size and m the target (default: the smallest class).
 
@@ -62,4 +74,5 @@ def undersample(df: DataFrame, label: str, target: int | None = None, seed: int
     fractions = {k: min(1.0, m / c) for k, c in counts.items()}
     chances = F.create_map(*[F.lit(x) for pair in fractions.items() for x in pair])
     # Another seed than a split's, as both draw from the same values.
-    return df.where(keyed_uniform(df.columns, seed + 1) < F.coalesce(F.try_element_at(chances, F.col(label)), F.lit(0.0)))
+    draw = keyed_uniform(list(key_columns or df.columns), seed + 1)
+    return df.where(draw < F.coalesce(F.try_element_at(chances, F.col(label)), F.lit(0.0)))

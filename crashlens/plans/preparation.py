@@ -20,8 +20,8 @@ from crashlens.operators import features as FE
 from crashlens.operators import profiling as PR
 from crashlens.operators import quality as QA
 from crashlens.operators.place_weather import state_temperature
-from crashlens.operators.sampling import sample, undersample
-from crashlens.schema import NUMERIC_COLUMNS, ROAD_FLAGS
+from crashlens.operators.sampling import ROW_KEY, keyed, sample, undersample
+from crashlens.schema import INCIDENT_SCHEMA, NUMERIC_COLUMNS, ROAD_FLAGS
 from crashlens.session import new_work_dir
 from crashlens.sources import extract_lines as XL
 from crashlens.sources.sinks import write_table
@@ -54,11 +54,20 @@ def clean_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(cleaned, new_work_dir(spark, "cleaned"))
 
 
-def featurized_accidents(df: DataFrame) -> DataFrame:
+def clean_text_incidents(text: DataFrame) -> DataFrame:
+    """Clean an incident table whose columns all arrived as text: cast them by
+    the schema, run the cleaning chain and store the result, with the number of
+    unreadable values per column beside it."""
+    out = new_work_dir(text.sparkSession, "cleaned-text")
+    write_table(CL.unreadable_values(text, INCIDENT_SCHEMA), f"{out}/unreadable")
+    return write_table(CL.clean_pipeline(CL.cast_types(text, INCIDENT_SCHEMA)), f"{out}/table")
+
+
+def featurized_accidents(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Cleaned rows with the derived features. Flags that a feature needs are
     kept until it is derived, even where they are constant."""
     needed = ["junction", "railway", "crossing"]
-    features = FE.feature_pipeline(CL.clean_pipeline(df, keep=needed))
+    features = FE.feature_pipeline(CL.clean_pipeline(df, keep=[*needed, *keep]))
     return CL.drop_constant(features, CL.column_stats(df.select(*needed)))
 
 
@@ -106,9 +115,9 @@ def compact_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def severity_undersample(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Featured rows with every severity class sampled down to the smallest."""
     featured = write_table(
-        featurized_accidents(read_accidents(spark, data_dir)), new_work_dir(spark, "featured")
+        featurized_accidents(keyed(read_accidents(spark, data_dir)), (ROW_KEY,)), new_work_dir(spark, "featured")
     )
-    return undersample(featured, "severity", seed=seed)
+    return undersample(featured, "severity", seed=seed, key_columns=[ROW_KEY]).drop(ROW_KEY)
 
 
 # --------------------------------------------------- single conversions ---
