@@ -12,6 +12,7 @@ constants state the final results in plain SQL for checks in DuckDB.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,7 +23,6 @@ from crashlens.session import new_work_dir
 from crashlens.sources.sinks import write_table
 from crashlens.sources.tables import read_accidents, read_feed
 from crashlens.streaming import feed_stream as FS
-from crashlens.streaming.feed_merge import FeedMergeStore
 
 DEFAULT_AS_OF = "2020-01-01 00:00:00"
 _INCIDENT_LIST = ", ".join(INCIDENT_NAMES)
@@ -64,13 +64,15 @@ FEED_VERSION_HISTORY_SQL = (
 
 
 def feed_upsert_current(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
-    """The incident table with the feed merged in, applied micro-batch by
-    micro-batch through a stored overlay with recorded progress."""
+    """The incident table with the feed merged in.
+
+    The stream appends each message to a stored log once; the latest message per
+    id then decides, so copies and messages out of order change nothing. The
+    merged table is written anew, and the incident table stays as it is."""
     work = work or new_work_dir(spark, "feed-merge")
-    store = FeedMergeStore(spark, f"{work}/store")
-    FS.run_foreach_batch(FS.read_feed_stream(spark, data_dir), store.apply_batch,
-                         f"{work}/checkpoint")
-    return store.current(read_accidents(spark, data_dir))
+    messages = FS.read_feed_stream(spark, data_dir).select(*FD.MESSAGE_COLUMNS, *INCIDENT_NAMES)
+    log = FS.run_to_table(messages, f"{work}/messages", f"{work}/checkpoint")
+    return write_table(FD.upsert_current(read_accidents(spark, data_dir), log), new_work_dir(spark, "feed-merged"))
 
 
 FEED_UPSERT_CURRENT_SQL = (
@@ -136,10 +138,21 @@ def score_feed_incidents(spark: SparkSession, data_dir: str, work: str | None =
     """How likely each incident on the feed is severe, scored once per message.
 
     ``model_path`` names a model stored before; without it, one is fitted on
-    the incident table and stored. Missing weather takes the means kept in the
-    model, so a score does not depend on what else arrives.
+    the incident table and stored, and calls with the same ``work`` go on with
+    it. Missing weather takes the means kept in the model, so a score does not
+    depend on what else arrives.
     """
     work = work or new_work_dir(spark, "feed-scores")
-    model = PipelineModel.load(model_path or store_severe_model(spark, data_dir))
+    model = PipelineModel.load(model_path or _own_model(spark, data_dir, work))
     scores = FS.severe_scores(FS.read_feed_stream(spark, data_dir), model)
     return FS.run_to_table(scores, f"{work}/scores", f"{work}/checkpoint")
+
+
+def _own_model(spark: SparkSession, data_dir: str, work: str) -> str:
+    """Path of the model that ``work`` uses, noted there once it is stored."""
+    noted = f"{work}/model-path"
+    try:
+        return spark.read.schema("path string").parquet(noted).first().path
+    except AnalysisException:
+        path = store_severe_model(spark, data_dir)
+        return write_table(spark.createDataFrame([(path,)], "path string"), noted).first().path

@@ -1,5 +1,5 @@
-"""Change-feed jobs against SQL statements of their final results, and the
-laws of the merge: batches in any grouping, repeats and restarts agree."""
+"""Change-feed jobs against SQL statements of their final results; batches in
+any grouping, repeats and restarts agree."""
 
 from __future__ import annotations
 
@@ -12,7 +12,6 @@ from crashlens.plans.models import store_severe_model
 from crashlens.session import new_work_dir
 from crashlens.sources.tables import read_accidents, read_feed
 from crashlens.streaming import feed_stream as FS
-from crashlens.streaming.feed_merge import FeedMergeStore
 from tests.compare import assert_same_rows, check_against_sql
 
 CASES = [
@@ -33,28 +32,6 @@ def test_feed_job_matches_sql(spark, request, which, job, sql):
     check_against_sql(job(spark, data_dir), data_dir, sql)
 
 
-def test_merge_in_batches_repeats_and_restart(spark, small_dir):
-    base = read_accidents(spark, small_dir)
-    feed = read_feed(spark, small_dir)
-    expected = [tuple(r) for r in upsert_current(base, feed).collect()]
-    store = FeedMergeStore(spark, new_work_dir(spark, "merge-law"))
-    # Three seq-ordered batches, the second applied twice, then a "restart":
-    # a fresh store object over the same folder re-applies the last batch.
-    cuts = [r[0] for r in feed.selectExpr("percentile_disc(array(0.33, 0.66)) WITHIN GROUP (ORDER BY seq)").collect()][0]
-    parts = [feed.where(f"seq <= {cuts[0]}"), feed.where(f"seq > {cuts[0]} AND seq <= {cuts[1]}"),
-             feed.where(f"seq > {cuts[1]}")]
-    store.apply_batch(parts[0], 0)
-    store.apply_batch(parts[1], 1)
-    store.apply_batch(parts[1], 1)
-    store.apply_batch(parts[2], 2)
-    restarted = FeedMergeStore(spark, store.root)
-    restarted.apply_batch(parts[2], 2)
-    # An old message replayed under a new batch id changes nothing.
-    restarted.apply_batch(parts[0], 3)
-    got = [tuple(r) for r in restarted.current(base).collect()]
-    assert_same_rows(got, expected)
-
-
 def test_streams_over_unordered_files_and_restarts(spark, small_dir, tmp_path):
     """The feed in five files out of time order, one per micro-batch: results
     equal those of one batch. A job called again on its folder adds nothing, and
@@ -75,6 +52,7 @@ def test_streams_over_unordered_files_and_restarts(spark, small_dir, tmp_path):
         "changes": (FS.state_severity_deltas, FS.totals_from_deltas, FP.STREAM_STATE_SEVERITY_TOTALS_SQL),
         "late": (FS.late_messages, lambda t: t, FP.STREAM_LATE_MESSAGES_SQL),
         "dedup": (FS.dedup_stream, lambda t: t, FP.FEED_DEDUP_SQL),
+        "merge": (lambda feed: feed, lambda log: upsert_current(read_accidents(spark, small_dir), log), FP.FEED_UPSERT_CURRENT_SQL),
     }
     run = lambda name: FS.run_to_table(jobs[name][0](stream()), f"{work}/{name}", f"{work}/{name}-progress")
     for i in (3, 0, 4, 1):
@@ -99,3 +77,10 @@ def test_feed_scores_cover_each_upsert_once_and_resume(spark, odd_dir):
     assert_same_rows([tuple(r) for r in scores.select("seq", "id").collect()], [tuple(r) for r in upserts.collect()])
     assert scores.where("severe_probability BETWEEN 0 AND 1 AND predicted_severe = int(severe_probability > 0.5)").count() == scores.count()
     assert FP.score_feed_incidents(spark, odd_dir, work, model).count() == upserts.count()
+
+
+def test_a_restart_goes_on_with_its_model(spark, odd_dir, monkeypatch):
+    work, fitted = new_work_dir(spark, "own-model"), []
+    monkeypatch.setattr(FP, "store_severe_model", lambda *a: fitted.append(1) or store_severe_model(*a))
+    first = FP.score_feed_incidents(spark, odd_dir, work).count()
+    assert FP.score_feed_incidents(spark, odd_dir, work).count() == first and len(fitted) == 1
