@@ -95,7 +95,7 @@ def source_plan(sizes: DataFrame, total_epochs: float = TOTAL_EPOCHS,
     return (
         targets.join(ends, F.col("from").eqNullSafe(F.col("source")))
         .groupBy("source", "source_size", "target", "whole")
-        .agg(F.min(F.when(F.col("until") > F.col("missing"),
+        .agg(F.min(F.when((F.col("missing") > 0) & (F.col("until") > F.col("missing")),
                           F.struct("bucket", share.alias("share")))).alias("cut")))
 
 

@@ -174,6 +174,12 @@ def test_mixture_meets_targets(spark, odd_docs, no_docs):
     assert mixing.mix(odd_docs).columns == odd_docs.columns and mixing.mix(no_docs).count() == 0
 
 
+def test_empty_documents_keep_to_the_cap(spark):
+    rows = [(i, "w " * 50 if i < 40 else "", "small" if i < 400 else "big") for i in range(400)] + [(i, "w " * 90, "big") for i in range(400, 900)]
+    mixed = mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert max(r["count"] for r in mixed.groupBy("doc_id").count().collect()) == 2
+
+
 def test_quality_classifier_on_held_out_texts(spark, odd_docs, no_docs):
     text = lambda i: prose(i, 60) if i % 2 else " ".join(w + "###" for w in prose(i, 60).split())
     docs = spark.createDataFrame([(i, text(i)) for i in range(240)], "doc_id long, text string")
