@@ -60,12 +60,6 @@ def profile(df: DataFrame, stage: str | None = None) -> DataFrame:
     return out
 
 
-def null_counts(df: DataFrame, only_missing: bool = False) -> DataFrame:
-    """NULL count per column (NaN is present); optionally only those above 0."""
-    out = profile(df).select("column_name", "null_count")
-    return out.where(F.col("null_count") > 0) if only_missing else out
-
-
 def histograms(df: DataFrame, columns: Sequence[str], bins: int = 30) -> DataFrame:
     """Equal-width histograms from each column's min to max, last bin closed.
 
