@@ -49,10 +49,6 @@ def high_risk_label(profile: DataFrame, quantile: float = 0.75,
     )
 
 
-def state_risk_profile(df: DataFrame) -> DataFrame:
-    return high_risk_label(state_risk(df))
-
-
 def model_rows(profile: DataFrame) -> DataFrame:
     """States with every risk feature present."""
     return profile.na.drop(subset=RISK_FEATURES).withColumn(

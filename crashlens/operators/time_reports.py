@@ -7,7 +7,7 @@ They count every row: callers who want a sample apply one first.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.functions import columns as C
@@ -111,21 +111,23 @@ def twilight_summary(df: DataFrame, ts: str = "start_time") -> DataFrame:
     )
 
 
-def busiest_states(rows: DataFrame, n: int = 5) -> DataFrame:
-    """The ``n`` states with the most rows, ties to the smaller name."""
-    counts = count_by(rows, ["state"], "rows")
-    return top_k(counts, [F.col("rows").desc(), F.col("state").asc()], n).select("state")
+def _by_light_in_busiest(df: DataFrame, n: int, measures: list[Column]) -> DataFrame:
+    """``measures`` (the first is the row count) per light condition in the
+    ``n`` states with the most rows, ties to the smaller name.
 
-
-def _within_busiest(df: DataFrame, n: int) -> DataFrame:
-    rows = complete_light_rows(df)
-    # The top-n table holds at most n rows, so broadcasting it is bounded.
-    return with_light_condition(rows.join(F.broadcast(busiest_states(rows, n)), "state", "left_semi"))
+    The rows are read and aggregated once; the states are then chosen from
+    the few lines that each has."""
+    lines = with_light_condition(complete_light_rows(df)).groupBy("state", "condition").agg(*measures)
+    own = [c for c in lines.columns if c != "state"]
+    states = lines.groupBy("state").agg(
+        F.sum("count").alias("rows"), F.collect_list(F.struct(*own)).alias("lines"))
+    busiest = top_k(states, [F.col("rows").desc(), F.col("state").asc()], n)
+    return busiest.select("state", F.inline("lines"))
 
 
 def top_states_twilight(df: DataFrame, n: int = 5) -> DataFrame:
-    return count_by(_within_busiest(df, n), ["state", "condition"])
+    return _by_light_in_busiest(df, n, [F.count(F.lit(1)).alias("count")])
 
 
 def state_twilight_summary(df: DataFrame, n: int = 5) -> DataFrame:
-    return _within_busiest(df, n).groupBy("state", "condition").agg(*_severity_summary())
+    return _by_light_in_busiest(df, n, _severity_summary())

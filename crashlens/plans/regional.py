@@ -121,8 +121,12 @@ def cluster_footprint(spark: SparkSession, data_dir: str, k: int = 5, seed: int
 # ---------------------------------------------------------------- risk ---
 
 def state_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-state risk profile with the top-quarter high-risk label."""
-    return RK.state_risk_profile(read_accidents(spark, data_dir))
+    """Per-state risk profile with the top-quarter high-risk label.
+
+    The profile is stored before the label's threshold is taken from it, so
+    the incident table is read once."""
+    profile = write_table(RK.state_risk(read_accidents(spark, data_dir)), new_work_dir(spark, "state-risk"))
+    return RK.high_risk_label(profile)
 
 
 _NAN_FREE = "(CASE WHEN isnan(CAST(CAST({c} AS VARCHAR) AS DOUBLE)) THEN NULL ELSE {c} END)"
@@ -143,7 +147,8 @@ STATE_RISK_PROFILE_SQL = (
 
 
 def _risk_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return RK.model_rows(RK.state_risk_profile(read_accidents(spark, data_dir))).cache()
+    """States with every feature, stored as each stage of a model reads them again."""
+    return write_table(RK.model_rows(state_risk_profile(spark, data_dir)), new_work_dir(spark, "risk-rows"))
 
 
 def state_risk_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
