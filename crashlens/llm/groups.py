@@ -4,7 +4,7 @@ groups that may be very large."""
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.llm.common import stored
@@ -50,16 +50,19 @@ def connected(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(tops)
 
 
-def side_by_side(members: DataFrame, key: str, node: str, details: DataFrame) -> DataFrame:
+def side_by_side(members: DataFrame, key: str, node: str, details: DataFrame,
+                 size: Column | None = None) -> DataFrame:
     """Bring every two nodes with the same ``key`` together in some row (key,
     left, right, members), without ever holding a whole group.
 
-    A group is cut into chunks of about CHUNK_ROWS by a hash of the node, and
-    each pair of chunks becomes one row whose ``members`` are structs of
-    ``chunk`` and the columns of ``details``, joined by node only then. Nodes
-    of one chunk meet where left = right.
+    A group is cut into chunks of at most about CHUNK_ROWS by a hash of the
+    node, and each pair of chunks becomes one row whose ``members`` are structs
+    of ``chunk`` and the columns of ``details``, joined by node only then. Nodes
+    of one chunk meet where left = right. ``size`` is a member's part of the
+    room that a chunk has, for members that may be large.
     """
-    sizes = members.groupBy(key).agg(F.ceil(F.count("*") / CHUNK_ROWS).cast("int").alias("chunks"))
+    share = F.lit(1 / CHUNK_ROWS) if size is None else F.greatest(size, F.lit(1 / CHUNK_ROWS))
+    sizes = members.groupBy(key).agg(F.ceil(F.sum(share)).cast("int").alias("chunks"))
     cut = (members.join(sizes, key).withColumn("chunk", F.pmod(F.xxhash64(node), "chunks").cast("int"))
            .select(key, node, "chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("other")))
     return (cut.join(details, node)

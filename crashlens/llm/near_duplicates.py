@@ -16,7 +16,8 @@ scanning lists and verifying becomes cheaper than enumerating.
 
 A list's members are first linked through one of them. Only members still apart
 after that are compared with each other, by sketches that can rule a link out
-but never lose one; what remains is verified on the whole sets.
+but never lose one. Members with a possible link left are then compared on their
+whole sets within the task that holds the list, and only links leave it.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.llm.common import WORD, read_documents, small_side, stored
-from crashlens.llm.groups import connected, side_by_side
+from crashlens.llm.groups import connected, side_by_side, smallest_linked
 from crashlens.llm.hashing import blocks, lowered, scramble, word_hashes
 
 #: Defaults for dropping near copies from a corpus.
@@ -40,6 +41,9 @@ PERCENT = 80
 SKETCH = 256
 #: One linked pair of large sets in so many may share no list.
 MISS = 10 ** 10
+#: Shingles of one list's sets that a task gets from either side of a
+#: comparison (unless a single set has more), and cells of its table of them.
+CHUNK_SHINGLES, TABLE_CELLS = 1 << 19, 1 << 22
 
 
 def most_different(a: int, b: int, percent: int) -> int:
@@ -149,40 +153,78 @@ def _not_ruled_out(percent: int):
     return run
 
 
-def _unsettled(percent: int):
-    """Pairs of one list that lie in different components and whose sketches
-    allow a link."""
+def _hopeful(percent: int):
+    """Members of a list for which its sketches leave open a link to a member
+    of another component."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                m, found = row["members"], []
+                m = row["members"]
                 ids, size, chunk, part = (np.array([x[c] for x in m]) for c in ("set_id", "n_shingles", "chunk", "component"))
-                marks, place = _marks(x["sketch"] for x in m), np.arange(len(m))
+                marks, open_ = _marks(x["sketch"] for x in m), np.zeros(len(m), bool)
                 for i in range(0, len(m), 64):
                     some = slice(i, i + 64)
                     differ = (marks[some, None] != marks).sum(2)
                     keep = differ * (100 + percent) <= (100 - percent) * (size[some, None] + size)
-                    keep &= (part[some, None] != part) & (place[some, None] < place)
+                    keep &= part[some, None] != part
                     if row["left"] != row["right"]:
                         keep &= chunk[some, None] != chunk
-                    a, b = np.nonzero(keep)
-                    found.append((ids[a + i], ids[b]))
-                a, b = (np.concatenate(x) for x in zip(*found))
-                yield pa.RecordBatch.from_pydict({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+                    open_[some] = keep.any(1)
+                found = ids[open_]
+                yield pa.RecordBatch.from_pydict({"key": np.full(len(found), row["key"], np.int64), "set_id": found})
     return run
 
 
-def _verify(pairs: DataFrame, docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of set ids that are linked, by their whole sets, which
-    are built again from one document's text each."""
-    pairs = stored(pairs.distinct(), "near-candidates")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(sets, "set_id")
+def shared_elements(sets: list[np.ndarray]) -> np.ndarray:
+    """How many elements every two of the sets have in common."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, element, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    common = times > 1
+    owner, element = owner[common[element]], (np.cumsum(common) - 1)[element[common[element]]]
+    order = np.argsort(element, kind="stable")
+    owner, element = owner[order], element[order]
+    width, both = max(1, TABLE_CELLS // len(sets)), np.zeros((len(sets), len(sets)))
+    for begin in range(0, int(common.sum()), width):
+        i, j = np.searchsorted(element, [begin, begin + width])
+        held = np.zeros((len(sets), min(width, int(common.sum()) - begin)), np.float32)
+        held[owner[i:j], element[i:j] - begin] = 1
+        both += held @ held.T
+    return both.astype(np.int64)
+
+
+def _late_links(percent: int):
+    """Links between members of one list that lie in different components, by
+    their whole sets. Only as many leave as connect the same members."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                row = batch.slice(i, 1).to_pylist()[0]
+                m = row["members"]
+                ids, chunk, part = (np.array([x[c] for x in m]) for c in ("set_id", "chunk", "component"))
+                sets = [np.frombuffer(x["elements"], np.uint64) for x in m]
+                size, both = np.array([len(s) for s in sets]), shared_elements(sets)
+                keep = (100 * both >= percent * (size[:, None] + size - both)) & (part[:, None] != part)
+                if row["left"] != row["right"]:
+                    keep &= chunk[:, None] != chunk
+                top = smallest_linked(len(m), *np.nonzero(keep))
+                hung = np.flatnonzero(top != np.arange(len(m)))
+                yield pa.RecordBatch.from_pydict({"a": ids[top[hung]], "b": ids[hung]})
+    return run
 
+
+def _whole_sets(ids: DataFrame, docs: DataFrame, sets: DataFrame, words: int) -> DataFrame:
+    """(set_id, elements) of the distinct ids, built again from one document's text each."""
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [s.tobytes() for t in batch.column("text").to_pylist() for s in shingle_sets([lowered(t)], words)]
             yield pa.RecordBatch.from_arrays([batch.column("set_id"), pa.array(found, pa.binary())], ["set_id", "elements"])
 
+    texts = docs.select("doc_id", "text").join(ids.join(sets, "set_id"), "doc_id").select("set_id", "text")
+    return stored(texts.mapInArrow(build, "set_id long, elements binary").dropDuplicates(["set_id"]), "near-sets")
+
+
+def _verify(pairs: DataFrame, docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs (a, b) of set ids that are linked, by their whole sets."""
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
@@ -192,8 +234,8 @@ def _verify(pairs: DataFrame, docs: DataFrame, sets: DataFrame, words: int, perc
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    texts = docs.select("doc_id", "text").join(wanted, "doc_id").select("set_id", "text")
-    elements = stored(texts.mapInArrow(build, "set_id long, elements binary").dropDuplicates(["set_id"]), "near-sets")
+    pairs = stored(pairs.distinct(), "near-candidates")
+    elements = _whole_sets(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct(), docs, sets, words)
     full = (pairs.join(elements.select(F.col("set_id").alias("a"), F.col("elements").alias("x")), "a")
             .join(elements.select(F.col("set_id").alias("b"), F.col("elements").alias("y")), "b"))
     return stored(full.select("a", "b", "x", "y").mapInArrow(check, "a long, b long"), "near-links")
@@ -237,7 +279,12 @@ def near_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) ->
     apart = (members.join(parted.select("set_id", "component"), "set_id").groupBy("key")
              .agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("key"))
     rest = side_by_side(members.select("key", "set_id").join(apart, "key"), "key", "set_id", parted)
-    late = _verify(rest.mapInArrow(_unsettled(percent), "a long, b long"), docs, sets, words, percent)
+    hopeful = stored(rest.mapInArrow(_hopeful(percent), "key long, set_id long").distinct(), "near-hopeful")
+    elements = _whole_sets(hopeful.select("set_id").distinct(), docs, sets, words)
+    weighed = hopeful.join(parted.select("set_id", "n_shingles"), "set_id")
+    rest = side_by_side(weighed, "key", "set_id", elements.join(parted.select("set_id", "component"), "set_id"),
+                        F.col("n_shingles") / CHUNK_SHINGLES)
+    late = stored(rest.mapInArrow(_late_links(percent), "a long, b long"), "near-links")
     if not late.isEmpty():
         parts = stored(connected(links.union(late)), "near-parts")
 

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import Row
 
-from crashlens.llm import embedding_duplicates, near_duplicates, repeated_passages
+from crashlens.llm import embedding_duplicates, groups, near_duplicates, repeated_passages
 from tests.llm.conftest import prose
 
 
@@ -79,6 +79,35 @@ def test_near_groups_match_brute_force(spark, words, percent):
     assert {r.doc_id: r.n_shingles for r in got} == {i: len(s) for i, s in sets.items()}
 
 
+@pytest.mark.parametrize("cells", [1, 40, 1 << 22])
+def test_shared_elements_of_every_two_sets(monkeypatch, cells):
+    monkeypatch.setattr(near_duplicates, "TABLE_CELLS", cells)
+    rng = np.random.default_rng(cells)
+    sets = [np.unique(rng.integers(0, 90, n).astype(np.uint64)) for n in (1, 5, 40, 40, 200)] + [np.array([1000], np.uint64)]
+    want = [[len(np.intersect1d(a, b)) if a is not b else None for b in sets] for a in sets]
+    got = near_duplicates.shared_elements(sets)
+    assert all(w is None or w == g for row, own in zip(want, got) for w, g in zip(row, own))
+
+
+@pytest.mark.parametrize("rows, shingles", [(1024, 1 << 19), (8, 1024)])
+def test_copies_around_the_threshold_match_brute_force(spark, monkeypatch, rows, shingles):
+    """Copies of one text that differ from each other by about as much as a
+    link allows, so that many are linked through others or not at all."""
+    monkeypatch.setattr(groups, "CHUNK_ROWS", rows)
+    monkeypatch.setattr(near_duplicates, "CHUNK_SHINGLES", shingles)
+    rng, base, texts = np.random.default_rng(3), prose(3, 200).split(), {}
+    for i in range(60):
+        own = list(base)
+        for at in rng.choice(200, 3 + i % 3, replace=False):
+            own[at] = f"n{i}x{at}"
+        texts[i] = " ".join(own)
+    sets = {i: {tuple(t.split()[k:k + 5]) for k in range(196)} for i, t in texts.items()}
+    want = _groups(sets, 80)
+    assert 1 < len(set(want.values())) < 60
+    got = near_duplicates.near_groups(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == want
+
+
 def test_one_of_each_near_copy_group_stays(odd_docs, no_docs):
     kept = near_duplicates.without_near_copies(odd_docs)
     assert kept.columns == odd_docs.columns
