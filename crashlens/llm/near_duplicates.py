@@ -1,17 +1,16 @@
 """Link documents whose sets of word shingles are nearly equal: a size-aware
 heavy-light Jaccard join.
 
-Small sets are light: two linked ones differ by one element at most, so each
-set enumerates its subsets of one element less, and a subset that is itself a
-document's set is a link. This needs no verification, but the number of subsets
-would grow with the square of the size once two elements may differ.
-
-Large sets are heavy: each enters a fixed number of inverted lists, whatever
-its size, and the lists are scanned. A list's key is a small subset of the
-set's own elements, drawn by seeded orders that are the same for every set, so
-two sets meet in a list with a probability that depends only on how much they
-share. There are enough lists that a linked pair misses all of them less often
-than once in :data:`MISS` pairs. :func:`small_limit` puts the boundary where
+Small sets are light: a linked set lacks one of their elements at most, so each
+set enumerates its subsets of one element less. Sets that meet in a subset are
+links by their sizes alone, without any verification.
+
+Large sets are heavy: they enter the inverted lists of their elements, and the
+lists are scanned. A linked set lacks so few of a set's elements that one more
+than those is certain to be shared, if both choose by the same order; so only
+these elements' lists are needed, and no link is missed. The order puts rare
+elements first, by a table of counts over all documents, which keeps the lists of
+frequent words and passages short. :func:`small_limit` puts the boundary where
 scanning lists and verifying becomes cheaper than enumerating.
 
 A list's members are first linked through one of them. Only members still apart
@@ -24,6 +23,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -39,34 +39,30 @@ WORDS = 5
 PERCENT = 80
 #: Buckets of a sketch; each holds one byte, the sum of its elements' hashes.
 SKETCH = 256
-#: One linked pair of large sets in so many may share no list.
-MISS = 10 ** 10
+#: Counters of the table that tells rare elements from frequent ones, whatever
+#: the number of documents, and slices in which it is added up.
+COUNTERS, SLICES = 1 << 20, 16
 #: Shingles of one list's sets that a task gets from either side of a
 #: comparison (unless a single set has more), and cells of its table of them.
 CHUNK_SHINGLES, TABLE_CELLS = 1 << 19, 1 << 22
 
 
-def most_different(a: int, b: int, percent: int) -> int:
-    """Elements that only one of two linked sets of these sizes may have."""
-    return (100 - percent) * (a + b) // (100 + percent)
-
-
-def list_plan(percent: int) -> tuple[int, int]:
-    """(elements in a list's key, lists of each large set). Longer keys keep
-    sets apart that share only a passage, but need more lists."""
-    alike = min(percent, 99) / 100
-    picks = max(1, round(math.log(0.42) / math.log(alike)))
-    return picks, math.ceil(-math.log(MISS) / math.log(1 - alike ** picks))
+def most_missing(size: int, percent: int) -> int:
+    """Elements of a set of this size that a linked set may lack."""
+    return (100 - percent) * size // 100
 
 
+@cache
 def small_limit(percent: int) -> int:
     """Largest size whose subsets are enumerated. Enumerating costs one key
-    for each way to leave out what may differ; scanning costs the lists and
-    reading the set once more to verify."""
-    size = 1
+    for each way to leave out what a linked set may lack; scanning costs the
+    lists and reading the set once more to verify."""
+    if not 0 < percent < 100:
+        raise ValueError("percent must lie between 0 and 100")
+    size = 0
     while True:
-        differ = most_different(size + 1, size + 1, percent)
-        if differ > 1 or math.comb(size + 1, differ) > list_plan(percent)[1] + size + 1:
+        missing = most_missing(size + 1, percent)
+        if sum(math.comb(size + 1, k) for k in range(missing + 1)) > missing + 1 + size + 1:
             return size
         size += 1
 
@@ -89,23 +85,56 @@ def shingle_sets(texts: list[bytes], words: int) -> list[np.ndarray]:
     return out
 
 
-def list_keys(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """One row of list keys for each of the sets, none of which is empty.
+def _is_large(size: int, percent: int) -> bool:
+    """Whether a set may be linked with one beyond the small sizes."""
+    return size * 100 >= (small_limit(percent) + 1) * percent
 
-    Every seeded order of all hashes picks a set's first element. Two sets pick
-    the same one as often as an element of either lies in both.
-    """
-    picks, lists = list_plan(percent)
-    orders = np.random.default_rng(7).integers(0, 1 << 63, (lists, picks), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-    elements = np.concatenate(sets)
-    begins = np.cumsum([0, *(len(s) for s in sets[:-1])])
-    keys = np.empty((len(sets), lists), np.uint64)
-    for number, own in enumerate(orders):
-        key = np.full(len(sets), number, np.uint64)
-        for order in own:
-            key = scramble(key ^ np.minimum.reduceat(elements * order, begins))
-        keys[:, number] = key
-    return keys
+
+def _count_elements(words: int, percent: int):
+    """Count in how many large sets the elements of each counter are."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            texts = [lowered(t) for t in batch.column("text").to_pylist()]
+            for i, j in blocks(texts):
+                large = [s for s in shingle_sets(texts[i:j], words) if _is_large(len(s), percent)]
+                if large:
+                    np.add.at(counts, (np.concatenate(large) & np.uint64(COUNTERS - 1)).astype(np.int64), 1)
+        if counts.any():
+            yield _sliced(dict(enumerate(counts.reshape(SLICES, -1))))
+    return run
+
+
+def _sliced(counts: dict[int, np.ndarray]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array(counts, pa.int32()), pa.array([c.tobytes() for c in counts.values()], pa.binary())], ["slice", "counts"])
+
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for number, counts in zip(batch.column("slice").to_pylist(), batch.column("counts")):
+            total[number] = total.get(number, 0) + np.frombuffer(counts.as_buffer(), np.int64)
+    yield _sliced(total)
+
+
+def element_levels(docs: DataFrame, words: int, percent: int) -> np.ndarray:
+    """How frequent the elements of each counter are, as a byte that grows with
+    the logarithm of their count over all documents."""
+    schema, counts = "slice int, counts binary", np.zeros((SLICES, COUNTERS // SLICES), np.int64)
+    found = docs.select("text").mapInArrow(_count_elements(words, percent), schema)
+    for row in found.repartition(SLICES, "slice").mapInArrow(_add_up, schema).collect():
+        counts[row["slice"]] = np.frombuffer(row["counts"], np.int64)
+    return np.minimum(6 * np.log2(counts.ravel() + 1), 255).astype(np.uint8)
+
+
+def list_keys(elements: np.ndarray, levels: np.ndarray, percent: int) -> np.ndarray:
+    """The inverted lists that a set enters: those of its rarest elements, one
+    more than a linked set may lack. Any order that is the same for all sets
+    would do, so the levels affect the length of lists only."""
+    order = levels[elements & np.uint64(COUNTERS - 1)].astype(np.uint64) << np.uint64(56) | elements >> np.uint64(8)
+    last = most_missing(len(elements), percent)
+    return np.partition(order, last)[:last + 1]
 
 
 def sketch(elements: np.ndarray) -> bytes:
@@ -115,7 +144,7 @@ def sketch(elements: np.ndarray) -> bytes:
     return np.bincount(at, (elements >> np.uint64(8)) & np.uint64(255), SKETCH).astype(np.int64).astype(np.uint8).tobytes()
 
 
-def _describe(words: int, percent: int):
+def _describe(words: int, percent: int, levels: np.ndarray):
     limit = small_limit(percent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,13 +152,11 @@ def _describe(words: int, percent: int):
             texts, rows = [lowered(t) for t in batch.column("text").to_pylist()], []
             for i, j in blocks(texts):
                 sets = shingle_sets(texts[i:j], words)
-                large = [k for k, s in enumerate(sets) if len(s) * 100 >= (limit + 1) * percent]
-                listed = dict(zip(large, list_keys([sets[k] for k in large], percent))) if large else {}
-                for k, s in enumerate(sets):
+                for s in sets:
                     total = np.add.reduce(scramble(s), dtype=np.uint64)
                     subsets = total - scramble(s) if 1 < len(s) <= limit else s[:0]
-                    rows.append((len(s), int(total.astype(np.int64)), subsets.view(np.int64),
-                                 listed.get(k, s[:0]).view(np.int64), sketch(s)))
+                    lists = list_keys(s, levels, percent) if _is_large(len(s), percent) else s[:0]
+                    rows.append((len(s), int(total.astype(np.int64)), subsets.view(np.int64), lists.view(np.int64), sketch(s)))
             n, ids, subsets, lists, sketches = zip(*rows) if rows else [()] * 5
             longs = pa.list_(pa.int64())
             yield pa.RecordBatch.from_arrays(
@@ -167,6 +194,7 @@ def _hopeful(percent: int):
                     differ = (marks[some, None] != marks).sum(2)
                     keep = differ * (100 + percent) <= (100 - percent) * (size[some, None] + size)
                     keep &= part[some, None] != part
+                    keep &= 100 * np.minimum(size[some, None], size) >= percent * np.maximum(size[some, None], size)
                     if row["left"] != row["right"]:
                         keep &= chunk[some, None] != chunk
                     open_[some] = keep.any(1)
@@ -249,8 +277,9 @@ def near_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) ->
     texts have no shingles and link with nothing. Rows that repeat an id are
     described each.
     """
+    levels = element_levels(docs, words, percent)
     known = stored(docs.select("doc_id", "text").mapInArrow(
-        _describe(words, percent), f"doc_id {dict(docs.dtypes)['doc_id']}, n_shingles long, set_id long, "
+        _describe(words, percent, levels), f"doc_id {dict(docs.dtypes)['doc_id']}, n_shingles long, set_id long, "
         "subsets array<long>, lists array<long>, sketch binary"), "near-described")
     filled = known.where("n_shingles > 0")
     sets = stored(filled.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")), "near-ids")
@@ -260,6 +289,9 @@ def near_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) ->
     smaller = details.select("set_id", F.col("n_shingles").alias("n"), F.explode("subsets").alias("b"))
     light = (smaller.where(100 * (F.col("n") - 1) >= percent * F.col("n")).join(sets, F.col("b") == sets["set_id"])
              .select(smaller["set_id"].alias("a"), "b"))
+    swapped = smaller.where(100 * (F.col("n") - 1) >= percent * (F.col("n") + 1))
+    heads = swapped.groupBy("b").agg(F.min("set_id").alias("a"))
+    light = light.union(swapped.join(heads, "b").where("a != set_id").select("a", F.col("set_id").alias("b")))
 
     listed = details.select(F.explode("lists").alias("key"), "set_id")
     details = details.drop("subsets", "lists")
@@ -268,7 +300,8 @@ def near_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) ->
     stars = members.where("set_id != first").select(F.col("first").alias("a"), F.col("set_id").alias("b")).distinct()
     one = details.select(F.col("set_id").alias("a"), F.col("sketch").alias("sketch_a"), F.col("n_shingles").alias("size"))
     two = details.select(F.col("set_id").alias("b"), F.col("sketch").alias("sketch_b"), "n_shingles")
-    stars = stars.join(one, "a").join(two, "b").select(
+    alike = 100 * F.least("size", "n_shingles") >= percent * F.greatest("size", "n_shingles")
+    stars = stars.join(one, "a").join(two, "b").where(alike).select(
         "a", "b", "sketch_a", "sketch_b", (F.col("size") + F.col("n_shingles")).alias("sizes"))
     links = stored(light.union(_verify(stars.mapInArrow(_not_ruled_out(percent), "a long, b long"),
                                        docs, sets, words, percent)), "near-links")

@@ -79,6 +79,25 @@ def test_near_groups_match_brute_force(spark, words, percent):
     assert {r.doc_id: r.n_shingles for r in got} == {i: len(s) for i, s in sets.items()}
 
 
+def test_small_sets_that_differ_in_one_element_each_are_linked(spark):
+    base = prose(9, 21).split()
+    texts = [" ".join([*base[:20], last]) for last in ("one", "two", "three")] + [" ".join([*base[:19], "x", "y"])]
+    got = near_duplicates.near_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 3, 90)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got.collect()} == {0: (19, 0), 1: (19, 0), 2: (19, 0), 3: (19, 3)}
+
+
+@pytest.mark.parametrize("percent", [50, 80, 90])
+def test_linked_sets_share_a_list(percent):
+    rng = np.random.default_rng(percent)
+    levels = rng.integers(0, 4, near_duplicates.COUNTERS).astype(np.uint8)
+    for size in rng.integers(20, 400, 200):
+        one = np.unique(rng.integers(0, 1 << 62, size).astype(np.uint64))
+        gone = rng.integers(0, (100 - percent) * size // 100 + 1)
+        two = np.setdiff1d(one, rng.choice(one, gone, replace=False))
+        assert 100 * len(two) >= percent * len(one)
+        assert np.intersect1d(*(near_duplicates.list_keys(s, levels, percent) for s in (one, two))).size
+
+
 @pytest.mark.parametrize("cells", [1, 40, 1 << 22])
 def test_shared_elements_of_every_two_sets(monkeypatch, cells):
     monkeypatch.setattr(near_duplicates, "TABLE_CELLS", cells)
