@@ -295,8 +295,12 @@ def near_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) ->
 
     listed = details.select(F.explode("lists").alias("key"), "set_id")
     details = details.drop("subsets", "lists")
-    shared = listed.groupBy("key").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last")).where("first < last")
-    members = stored(listed.join(shared.drop("last"), "key"), "near-lists")
+    # Near copies meet in many lists; of lists with the same members, one is scanned.
+    same = [F.min("set_id").alias("first"), F.max("set_id").alias("last"), F.count("*").alias("n"),
+            F.bit_xor(F.xxhash64("set_id")).alias("all")]
+    shared = (listed.groupBy("key").agg(*same).where("first < last").groupBy("first", "last", "n", "all")
+              .agg(F.min("key").alias("key")).select("key", "first"))
+    members = stored(listed.join(shared, "key"), "near-lists")
     stars = members.where("set_id != first").select(F.col("first").alias("a"), F.col("set_id").alias("b")).distinct()
     one = details.select(F.col("set_id").alias("a"), F.col("sketch").alias("sketch_a"), F.col("n_shingles").alias("size"))
     two = details.select(F.col("set_id").alias("b"), F.col("sketch").alias("sketch_b"), "n_shingles")
