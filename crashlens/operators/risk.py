@@ -7,7 +7,7 @@ after it works on one row per state.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.functions import columns as C
@@ -18,6 +18,10 @@ RISK_FEATURES = [
 ]
 
 
+def _risk_score() -> Column:
+    return (F.count(F.lit(1)) * F.avg("severity")).alias("Risk_Score")
+
+
 def state_risk(df: DataFrame, key: str = "state") -> DataFrame:
     """Means of visibility, precipitation, temperature and distance (NULL
     and NaN skipped), night share, distinct cities, mean duration in
@@ -33,7 +37,7 @@ def state_risk(df: DataFrame, key: str = "state") -> DataFrame:
         F.count_distinct("city").alias("Num_Unique_Cities"),
         F.avg(F.when(both, C.duration_seconds("start_time", "end_time").cast("double"))).alias(
             "Avg_Accident_Duration_Seconds"),
-        (F.count(F.lit(1)) * F.avg("severity")).alias("Risk_Score"),
+        _risk_score(),
     )
 
 
@@ -49,6 +53,21 @@ def high_risk_label(profile: DataFrame, quantile: float = 0.75,
     )
 
 
+def risk_totals(df: DataFrame) -> DataFrame:
+    """Incidents and Risk_Score per state."""
+    return df.groupBy("state").agg(F.count("*").alias("incidents"), _risk_score())
+
+
+def risk_change(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Labelled totals of two incident tables side by side. A state that one of
+    them lacks has 0 incidents there and no score or label."""
+    both = before.withColumn("part", F.lit("before")).unionByName(after.withColumn("part", F.lit("after")))
+    value = lambda name, part: F.max(F.when(F.col("part") == part, F.col(name)))
+    return both.groupBy("state").agg(
+        *[F.coalesce(value("incidents", p), F.lit(0)).cast("long").alias(f"incidents_{p}") for p in ("before", "after")],
+        *[value(name, p).alias(f"{name}_{p}") for name in ("Risk_Score", "Is_High_Risk") for p in ("before", "after")])
+
+
 def model_rows(profile: DataFrame) -> DataFrame:
     """States with every risk feature present."""
     return profile.na.drop(subset=RISK_FEATURES).withColumn(

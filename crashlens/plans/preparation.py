@@ -31,10 +31,11 @@ from crashlens.sources.tables import read_accidents, read_csv_lines
 # ---------------------------------------------------------------- ingest ---
 
 def ingest_accident_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse raw extract lines into the typed incident table and store it;
-    lines whose field count is not 46 are reported by ``csv_ingest_report``."""
-    parsed = XL.parse_lines(read_csv_lines(spark, data_dir))
-    return write_table(parsed, new_work_dir(spark, "ingested"))
+    """Parse raw extract lines into the typed incident table and store it,
+    with a list of the lines whose field count is not 46 beside it."""
+    lines, out = read_csv_lines(spark, data_dir), new_work_dir(spark, "ingested")
+    write_table(XL.misfit_lines(lines), f"{out}/misfit_lines")
+    return write_table(XL.parse_lines(lines), f"{out}/table")
 
 
 def csv_ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -101,6 +101,13 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return data.select("file_name", "line_no", *typed)
 
 
+def misfit_lines(lines: DataFrame) -> DataFrame:
+    """Data lines with fewer or more than 46 fields: file_name, line_no and
+    the number of fields."""
+    found = tokenize(lines).where(F.col("_kind") == "data").select("file_name", "line_no", F.size("_texts").alias("fields"))
+    return found.where(F.col("fields") != FIELD_COUNT)
+
+
 def ingest_report(lines: DataFrame) -> DataFrame:
     """Per file: all lines, header, blank and data lines, data lines with
     fewer or more than 46 fields, and non-empty fields among the first 46

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from crashlens.operators.feed import upsert_current
 from crashlens.plans import feed as FP
 from crashlens.plans.models import store_severe_model
+from crashlens.plans.preparation import ingest_accident_csv
+from crashlens.plans.refresh import REFRESHED_STATE_RISK_SQL, refresh_state_risk
 from crashlens.session import new_work_dir
 from crashlens.sources.tables import read_accidents, read_feed
 from crashlens.streaming import feed_stream as FS
@@ -64,6 +66,22 @@ def test_streams_over_unordered_files_and_restarts(spark, small_dir, tmp_path):
         check_against_sql(finish(run(name)), small_dir, sql)
 
 
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_refresh_of_state_risk(spark, request, which):
+    """The report matches SQL, and a rerun on the same folder changes nothing."""
+    data_dir, work = request.getfixturevalue(which), new_work_dir(spark, "refresh")
+    typed = ingest_accident_csv(spark, data_dir)
+    folder = typed.inputFiles()[0].removeprefix("file:").rsplit("/", 1)[0]
+    sql = f"WITH extract_rows AS (FROM read_parquet('{folder}/*.parquet')) SELECT * FROM ({REFRESHED_STATE_RISK_SQL})"
+    first = refresh_state_risk(spark, data_dir, work)
+    check_against_sql(first, data_dir, sql)
+    again = refresh_state_risk(spark, data_dir, work)
+    assert_same_rows([tuple(r) for r in again.collect()], [tuple(r) for r in first.collect()])
+    log = spark.read.parquet(f"{work}/messages")
+    assert log.count() == read_feed(spark, data_dir).count()
+    assert spark.read.parquet(f"{work}/extracts").count() == typed.count()
+
+
 def test_a_named_job_folder_is_resumed(spark, tiny_dir):
     work = new_work_dir(spark, "resumed")
     first = FP.feed_dedup_messages(spark, tiny_dir, work).count()

@@ -131,3 +131,11 @@ def test_csv_files_keep_every_kind_of_text(spark, tmp_path):
         ("a", None, 1.5, day), ("b", "", float("nan"), day.replace(microsecond=123456)), ("c", " x ", None, None),
         ("d", 'say "hi", \\', 1e-5, None), ("e", "two\nlines\\", None, None), ("f", "\u00e9\U0001F600", 2.0, None),
         ("g", "x", 3.0, day)])
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_lines_with_a_wrong_number_of_fields_are_listed(spark, request, which):
+    lines = read_csv_lines(spark, request.getfixturevalue(which))
+    listed = XL.misfit_lines(lines).groupBy("file_name").count().collect()
+    report = XL.ingest_report(lines).selectExpr("file_name", "short_lines + long_lines AS n").where("n > 0").collect()
+    assert sorted(map(tuple, listed)) == sorted(map(tuple, report))
