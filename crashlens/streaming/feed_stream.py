@@ -35,14 +35,14 @@ def read_feed_stream(spark: SparkSession, data_dir: str, table: str = "accident_
                      max_files_per_trigger: int | None = None,
                      file_pattern: str | None = None) -> DataFrame:
     """The feed under ``data_dir`` as a file stream: files matching
-    ``file_pattern`` (default the table's own file name) are picked up as
-    they land in the folder."""
-    pattern = file_pattern or f"{table}.parquet"
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(data_dir).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    ``file_pattern`` are picked up as they land in the folder. By default that
+    is the table itself, which may be one file or a folder of files."""
+    # A stream takes a single file only by a pattern; the braces make it one.
+    path = f"{data_dir.rstrip('/')}/{file_pattern or f'{{{table}}}.parquet'}"
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    return reader.parquet(path)
 
 
 def run_to_table(df: DataFrame, path: str, checkpoint: str, output_mode: str = "append",

@@ -34,6 +34,24 @@ def test_feed_job_matches_sql(spark, request, which, job, sql):
     check_against_sql(job(spark, data_dir), data_dir, sql)
 
 
+@pytest.fixture(scope="module")
+def folder_dir(spark, odd_dir, tmp_path_factory):
+    """The tables as folders of several files each."""
+    folder = tmp_path_factory.mktemp("folders")
+    for name in ("accidents", "accident_feed", "accident_csv"):
+        spark.read.parquet(f"{odd_dir}/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("job", [
+    FP.feed_dedup_messages,
+], ids=lambda job: job.__name__)
+def test_a_table_may_be_a_folder_of_files(spark, odd_dir, folder_dir, job):
+    rows = job(spark, odd_dir)
+    assert rows.count() and job(spark, folder_dir).exceptAll(rows).isEmpty()
+    assert job(spark, folder_dir).count() == rows.count()
+
+
 def test_streams_over_unordered_files_and_restarts(spark, small_dir, tmp_path):
     """The feed in five files out of time order, one per micro-batch: results
     equal those of one batch. A job called again on its folder adds nothing, and
