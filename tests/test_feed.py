@@ -46,6 +46,7 @@ def folder_dir(spark, odd_dir, tmp_path_factory):
 @pytest.mark.parametrize("job", [
     FP.feed_dedup_messages,
     FP.feed_upsert_current,
+    refresh_state_risk,
 ], ids=lambda job: job.__name__)
 def test_a_table_may_be_a_folder_of_files(spark, odd_dir, folder_dir, job):
     rows = job(spark, odd_dir)
