@@ -48,6 +48,7 @@ def folder_dir(spark, odd_dir, tmp_path_factory):
     FP.feed_upsert_current,
     refresh_state_risk,
     FP.score_feed_incidents,
+    FP.stream_hourly_state_counts,
 ], ids=lambda job: job.__name__)
 def test_a_table_may_be_a_folder_of_files(spark, odd_dir, folder_dir, job):
     rows = job(spark, odd_dir)
