@@ -50,6 +50,7 @@ def folder_dir(spark, odd_dir, tmp_path_factory):
     FP.score_feed_incidents,
     FP.stream_hourly_state_counts,
     FP.stream_late_messages,
+    FP.stream_state_severity_totals,
 ], ids=lambda job: job.__name__)
 def test_a_table_may_be_a_folder_of_files(spark, odd_dir, folder_dir, job):
     rows = job(spark, odd_dir)
