@@ -31,13 +31,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.llm.common import WORD, read_documents, small_side, stored
-from crashlens.llm.groups import connected, side_by_side, smallest_linked
+from crashlens.llm.groups import CHUNK_ROWS, connected, side_by_side, smallest_linked
 from crashlens.llm.hashing import blocks, lowered, scramble, word_hashes
 
 #: Defaults for dropping near copies from a corpus.
 WORDS = 5
 PERCENT = 80
-#: Buckets of a sketch; each holds one byte, the sum of its elements' hashes.
+#: Fewest buckets of a sketch; each holds one byte, the sum of its elements' hashes.
 SKETCH = 256
 #: Counters of the table that tells rare elements from frequent ones, whatever
 #: the number of documents, and slices in which it is added up.
@@ -137,11 +137,23 @@ def list_keys(elements: np.ndarray, levels: np.ndarray, percent: int) -> np.ndar
     return np.partition(order, last)[:last + 1]
 
 
-def sketch(elements: np.ndarray) -> bytes:
+def sketch(elements: np.ndarray, percent: int) -> bytes:
     """Sums of hashes per bucket. Buckets that differ between two sets are at
-    most as many as the elements that only one of them has."""
-    at = (elements & np.uint64(SKETCH - 1)).astype(np.int64)
-    return np.bincount(at, (elements >> np.uint64(8)) & np.uint64(255), SKETCH).astype(np.int64).astype(np.uint8).tobytes()
+    most as many as the elements that only one of them has.
+
+    There are at least twice as many buckets as linked sets of this size may
+    differ in, so that unlike sets are told apart however large they are."""
+    size = SKETCH
+    while size * (100 + percent) < 4 * (100 - percent) * len(elements):
+        size *= 2
+    at = (elements & np.uint64(size - 1)).astype(np.int64)
+    return np.bincount(at, elements >> np.uint64(56), size).astype(np.int64).astype(np.uint8).tobytes()
+
+
+def folded(sketches: list[bytes], size: int) -> np.ndarray:
+    """The sketches as rows of ``size`` buckets, to which larger ones are added up."""
+    rows = [np.frombuffer(s, np.uint8).reshape(-1, size) for s in sketches]
+    return np.array([r[0] if len(r) == 1 else r.sum(0, dtype=np.uint8) for r in rows], np.uint8).reshape(-1, size)
 
 
 def _describe(words: int, percent: int, levels: np.ndarray):
@@ -156,7 +168,7 @@ def _describe(words: int, percent: int, levels: np.ndarray):
                     total = np.add.reduce(scramble(s), dtype=np.uint64)
                     subsets = total - scramble(s) if 1 < len(s) <= limit else s[:0]
                     lists = list_keys(s, levels, percent) if _is_large(len(s), percent) else s[:0]
-                    rows.append((len(s), int(total.astype(np.int64)), subsets.view(np.int64), lists.view(np.int64), sketch(s)))
+                    rows.append((len(s), int(total.astype(np.int64)), subsets.view(np.int64), lists.view(np.int64), sketch(s, percent)))
             n, ids, subsets, lists, sketches = zip(*rows) if rows else [()] * 5
             longs = pa.list_(pa.int64())
             yield pa.RecordBatch.from_arrays(
@@ -166,15 +178,14 @@ def _describe(words: int, percent: int, levels: np.ndarray):
     return run
 
 
-def _marks(column) -> np.ndarray:
-    return np.frombuffer(b"".join(column), np.uint8).reshape(-1, SKETCH)
-
-
 def _not_ruled_out(percent: int):
     """Pairs whose sketches allow a link."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            differ = (_marks(batch.column("sketch_a").to_pylist()) != _marks(batch.column("sketch_b").to_pylist())).sum(1)
+            differ = np.zeros(batch.num_rows, np.int64)
+            for i, pair in enumerate(zip(batch.column("sketch_a").to_pylist(), batch.column("sketch_b").to_pylist())):
+                a, b = (folded([s], min(map(len, pair))) for s in pair)
+                differ[i] = np.count_nonzero(a != b)
             keep = differ * (100 + percent) <= (100 - percent) * batch.column("sizes").to_numpy()
             yield batch.select(["a", "b"]).filter(pa.array(keep))
     return run
@@ -188,16 +199,22 @@ def _hopeful(percent: int):
             for row in batch.to_pylist():
                 m = row["members"]
                 ids, size, chunk, part = (np.array([x[c] for x in m]) for c in ("set_id", "n_shingles", "chunk", "component"))
-                marks, open_ = _marks(x["sketch"] for x in m), np.zeros(len(m), bool)
-                for i in range(0, len(m), 64):
-                    some = slice(i, i + 64)
-                    differ = (marks[some, None] != marks).sum(2)
-                    keep = differ * (100 + percent) <= (100 - percent) * (size[some, None] + size)
-                    keep &= part[some, None] != part
-                    keep &= 100 * np.minimum(size[some, None], size) >= percent * np.maximum(size[some, None], size)
-                    if row["left"] != row["right"]:
-                        keep &= chunk[some, None] != chunk
-                    open_[some] = keep.any(1)
+                buckets, open_ = np.array([len(x["sketch"]) for x in m]), np.zeros(len(m), bool)
+                for width in np.unique(buckets).tolist():
+                    # Members with sketches of this width meet each other and those with larger ones.
+                    own, others = np.flatnonzero(buckets == width), np.flatnonzero(buckets >= width)
+                    marks = folded([m[i]["sketch"] for i in others], width)
+                    step = max(1, 64 * SKETCH // width)
+                    for i in range(0, len(own), step):
+                        some = own[i:i + step, None]
+                        differ = (marks[np.searchsorted(others, some[:, 0]), None] != marks).sum(2)
+                        keep = differ * (100 + percent) <= (100 - percent) * (size[some] + size[others])
+                        keep &= part[some] != part[others]
+                        keep &= 100 * np.minimum(size[some], size[others]) >= percent * np.maximum(size[some], size[others])
+                        if row["left"] != row["right"]:
+                            keep &= chunk[some] != chunk[others]
+                        open_[some[:, 0]] |= keep.any(1)
+                        open_[others] |= keep.any(0)
                 found = ids[open_]
                 yield pa.RecordBatch.from_pydict({"key": np.full(len(found), row["key"], np.int64), "set_id": found})
     return run
@@ -240,6 +257,16 @@ def _late_links(percent: int):
     return run
 
 
+def distinct_lists(listed: DataFrame) -> DataFrame:
+    """(key, first) of the lists (key, set_id) with several members, ``first``
+    being the smallest. Near copies meet in many lists; of lists with the same
+    members, one is enough."""
+    same = [F.min("set_id").alias("first"), F.max("set_id").alias("last"), F.count("*").alias("n"),
+            F.bit_xor(F.xxhash64("set_id")).alias("all")]
+    return (listed.groupBy("key").agg(*same).where("first < last").groupBy("first", "last", "n", "all")
+            .agg(F.min("key").alias("key")).select("key", "first"))
+
+
 def _whole_sets(ids: DataFrame, docs: DataFrame, sets: DataFrame, words: int) -> DataFrame:
     """(set_id, elements) of the distinct ids, built again from one document's text each."""
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -295,12 +322,7 @@ def near_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) ->
 
     listed = details.select(F.explode("lists").alias("key"), "set_id")
     details = details.drop("subsets", "lists")
-    # Near copies meet in many lists; of lists with the same members, one is scanned.
-    same = [F.min("set_id").alias("first"), F.max("set_id").alias("last"), F.count("*").alias("n"),
-            F.bit_xor(F.xxhash64("set_id")).alias("all")]
-    shared = (listed.groupBy("key").agg(*same).where("first < last").groupBy("first", "last", "n", "all")
-              .agg(F.min("key").alias("key")).select("key", "first"))
-    members = stored(listed.join(shared, "key"), "near-lists")
+    members = stored(listed.join(distinct_lists(listed), "key"), "near-lists")
     stars = members.where("set_id != first").select(F.col("first").alias("a"), F.col("set_id").alias("b")).distinct()
     one = details.select(F.col("set_id").alias("a"), F.col("sketch").alias("sketch_a"), F.col("n_shingles").alias("size"))
     two = details.select(F.col("set_id").alias("b"), F.col("sketch").alias("sketch_b"), "n_shingles")
@@ -315,8 +337,11 @@ def near_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) ->
         "set_id", "n_shingles", "sketch", F.coalesce("component", "set_id").alias("component")), "near-parted")
     apart = (members.join(parted.select("set_id", "component"), "set_id").groupBy("key")
              .agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("key"))
-    rest = side_by_side(members.select("key", "set_id").join(apart, "key"), "key", "set_id", parted)
+    room = parted.select("set_id", (F.length("sketch") / (SKETCH * CHUNK_ROWS)).alias("room"))
+    rest = side_by_side(members.select("key", "set_id").join(apart, "key").join(room, "set_id"), "key", "set_id", parted, F.col("room"))
     hopeful = stored(rest.mapInArrow(_hopeful(percent), "key long, set_id long").distinct(), "near-hopeful")
+    # Lists that differed before may have the same members left.
+    hopeful = stored(hopeful.join(distinct_lists(hopeful).select("key"), "key"), "near-hopeful")
     elements = _whole_sets(hopeful.select("set_id").distinct(), docs, sets, words)
     weighed = hopeful.join(parted.select("set_id", "n_shingles"), "set_id")
     rest = side_by_side(weighed, "key", "set_id", elements.join(parted.select("set_id", "component"), "set_id"),

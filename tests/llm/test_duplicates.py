@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import Row
 
 from crashlens.llm import embedding_duplicates, groups, near_duplicates, repeated_passages
+from crashlens.llm.common import SHUFFLE_CLEANUP, stored
 from tests.llm.conftest import prose
 
 
@@ -171,3 +172,30 @@ def test_no_link_at_the_least_cosine_is_missed(spark, size):
     rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
     got = {r.vec_id: r.n_links for r in embedding_duplicates.linked_vectors(rows).collect()}
     assert [got[i] for i in range(600)] == ((vectors @ vectors.T >= 0.9).sum(1) - 1).tolist()
+
+
+@pytest.mark.parametrize("percent", [80, 90])
+def test_sketches_tell_large_unlike_sets_apart(percent):
+    """Half of the elements differ, far more than in linked sets, whatever the
+    size; sets that differ as little as linked ones are never ruled out."""
+    values = np.random.default_rng(7).integers(0, 2**63, 60_000).astype(np.uint64)
+    for n in (200, 3_000, 20_000):
+        base, unlike, less = values[:n], values[n // 2:n // 2 + n], int(n * percent / 100) + 1
+        allowed = (100 - percent) * 2 * n / (100 + percent)
+        sketches = [near_duplicates.sketch(x, percent) for x in (base, unlike, base[:less])]
+        width = min(map(len, sketches))
+        a, b, c = near_duplicates.folded(sketches, width)
+        assert (a != b).sum() > allowed
+        assert (a != c).sum() <= n - less
+
+
+def test_lists_with_the_same_members_are_scanned_once(spark):
+    rows = [(1, 5), (1, 6), (2, 6), (2, 5), (3, 5), (3, 7), (4, 9)]
+    found = near_duplicates.distinct_lists(spark.createDataFrame(rows, "key long, set_id long")).collect()
+    assert sorted(map(tuple, found)) == [(1, 5), (3, 5)]
+
+
+def test_storing_rows_leaves_the_session_as_it_was(spark):
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    assert stored(spark.range(100).repartition(3), "kept").count() == 100
+    assert spark.conf.get(SHUFFLE_CLEANUP) == before
