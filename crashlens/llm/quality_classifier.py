@@ -151,9 +151,12 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = FIT_DOCUMENTS, **trainin
             .mapInArrow(_bags, "label int, rows binary, shares binary"))
     # Repeated ids may bring more rows than labels; a hash chooses among them.
     rows = stored(rows, "quality-bags").orderBy(F.xxhash64("rows", "shares"), "label").limit(most)
-    found = sorted((r.label, bytes(r.rows), bytes(r.shares)) for r in rows.collect())
-    bags = [(np.frombuffer(r, np.int32), np.frombuffer(s, np.float32)) for _, r, s in found]
-    return train(np.array([x[0] for x in found], np.int64), bags, **training)
+    # An Arrow table, as rows of Python objects take several times the memory.
+    found = rows.toArrow()
+    order = pc.sort_indices(found, [(c, "ascending") for c in ("label", "rows", "shares")]).to_pylist()
+    data = {c: [np.frombuffer(x.as_buffer(), kind) for x in found[c]] for c, kind in (("rows", np.int32), ("shares", np.float32))}
+    labels = found["label"].to_numpy()[order].astype(np.int64)
+    return train(labels, [(data["rows"][i], data["shares"][i]) for i in order], **training)
 
 
 def score(docs: DataFrame, model: Classifier, text: str = "text") -> DataFrame:
