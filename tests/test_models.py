@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from crashlens.operators import encoding as EN
 from crashlens.operators import metrics as MT
+from crashlens.operators import models as MD
 from crashlens.operators.sampling import train_test_split, undersample
 from crashlens.plans import models as M
 from crashlens.plans import preparation as P
@@ -144,3 +145,21 @@ def test_forest_tuning_chooses_the_best_mean(spark, tiny_dir):
     best = max(rows, key=lambda r: (r.mean_auc, -r.trees, -r.depth))
     assert [r for r in rows if r.chosen] == [best] == [r for r in rows if r.test_auc is not None]
     assert 0 <= best.test_auc <= 1 and all(0 <= r.mean_auc <= 1 and r.stddev_auc >= 0 for r in rows)
+
+
+def test_class_metrics_score_rows_once(spark):
+    """Without a ranking metric, one pass over the scored rows gives all."""
+    rows = spark.createDataFrame([(float(i % 2), float(i % 3)) for i in range(60)], "label double, x double")
+    scored = spark.sparkContext.accumulator(0)
+
+    class Counting:
+        """Stands for a model; counts the rows that it scores."""
+
+        def transform(self, df):
+            def predict(x):
+                scored.add(1)
+                return x % 2
+            return df.withColumn("prediction", F.udf(predict, "double")("x"))
+
+    result = MD.evaluate_classifier(Counting(), {"test": rows}, binary=False)
+    assert scored.value == 60 and result.metrics["test"]["n"] == 60
