@@ -53,9 +53,9 @@ def folder_dir(spark, odd_dir, tmp_path_factory):
     FP.stream_state_severity_totals,
 ], ids=lambda job: job.__name__)
 def test_a_table_may_be_a_folder_of_files(spark, odd_dir, folder_dir, job):
-    rows = job(spark, odd_dir)
-    assert rows.count() and job(spark, folder_dir).exceptAll(rows).isEmpty()
-    assert job(spark, folder_dir).count() == rows.count()
+    expected, found = ([tuple(r) for r in job(spark, d).collect()] for d in (odd_dir, folder_dir))
+    assert expected
+    assert_same_rows(found, expected)
 
 
 def test_streams_over_unordered_files_and_restarts(spark, small_dir, tmp_path):
