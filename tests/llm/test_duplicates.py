@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from crashlens.llm import embedding_duplicates, groups, near_duplicates, repeated_passages
 from crashlens.llm.common import SHUFFLE_CLEANUP, stored
@@ -199,3 +200,14 @@ def test_storing_rows_leaves_the_session_as_it_was(spark):
     before = spark.conf.get(SHUFFLE_CLEANUP)
     assert stored(spark.range(100).repartition(3), "kept").count() == 100
     assert spark.conf.get(SHUFFLE_CLEANUP) == before
+
+
+def test_repeated_minima_are_not_broadcast(spark, capsys):
+    """Each minimum is repeated for every part of a node's links, which size
+    estimates miss."""
+    links = spark.createDataFrame([(1, 2), (1, 3), (2, 3)], "a long, b long")
+    joined = groups._with_least(links, links.groupBy("a").agg(F.min("b").alias("m")))
+    assert sorted((r.a, r.b, r.m) for r in joined.collect()) == [(1, 2, 2), (1, 3, 2), (2, 3, 3)]
+    joined.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
