@@ -163,3 +163,13 @@ def test_class_metrics_score_rows_once(spark):
 
     result = MD.evaluate_classifier(Counting(), {"test": rows}, binary=False)
     assert scored.value == 60 and result.metrics["test"]["n"] == 60
+
+
+def test_encoded_rows_are_dealt_in_small_partitions(spark):
+    """One file whose rows all look alike is small, however many it holds."""
+    rows = spark.range(3000).coalesce(1)
+    dealt = MD.dealt_evenly(rows, most=300)
+    parts = dealt.groupBy(F.spark_partition_id().alias("part")).agg(F.collect_list("id").alias("ids")).collect()
+    assert len(parts) == 10 and max(len(p.ids) for p in parts) < 400
+    assert sorted(i for p in parts for i in p.ids) == list(range(3000))
+    assert MD.dealt_evenly(rows, most=3000) is rows
