@@ -137,12 +137,27 @@ def train(labels: np.ndarray, bags: list[tuple[np.ndarray, np.ndarray]], epochs:
     return Classifier(vectors, output, bias)
 
 
+def _train_on_bags(training: dict):
+    """Train on all rows of a partition and return the weights as one row."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = pa.schema({"label": pa.int32(), "rows": pa.binary(), "shares": pa.binary()})
+        found = pa.Table.from_batches([b.cast(schema) for b in batches], schema)
+        order = pc.sort_indices(found, [(c, "ascending") for c in schema.names]).to_pylist()
+        data = {c: [np.frombuffer(x.as_buffer(), kind) for x in found[c]] for c, kind in (("rows", np.int32), ("shares", np.float32))}
+        labels = found["label"].to_numpy()[order].astype(np.int64)
+        model = train(labels, [(data["rows"][i], data["shares"][i]) for i in order], **training)
+        yield pa.RecordBatch.from_pydict({
+            c: pa.array([getattr(model, c).astype(np.float32).tobytes()], pa.binary()) for c in ("vectors", "output", "bias")})
+    return run
+
+
 def fit(docs: DataFrame, labels: DataFrame, most: int = FIT_DOCUMENTS, **training) -> Classifier:
     """Learn ``label`` (0 or 1) of (doc_id, label) from the texts of ``docs``.
 
     Rows with a null id or label teach nothing. At most ``most`` labelled
     documents are used, chosen by a hash of their id; that bound also allows
-    the broadcast of the chosen ids.
+    the broadcast of the chosen ids, and one task to train on all of them. Only
+    the weights come back from it.
     """
     chosen = (labels.where("doc_id IS NOT NULL AND label IN (0, 1)")
               .orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(most))
@@ -151,12 +166,11 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = FIT_DOCUMENTS, **trainin
             .mapInArrow(_bags, "label int, rows binary, shares binary"))
     # Repeated ids may bring more rows than labels; a hash chooses among them.
     rows = stored(rows, "quality-bags").orderBy(F.xxhash64("rows", "shares"), "label").limit(most)
-    # An Arrow table, as rows of Python objects take several times the memory.
-    found = rows.toArrow()
-    order = pc.sort_indices(found, [(c, "ascending") for c in ("label", "rows", "shares")]).to_pylist()
-    data = {c: [np.frombuffer(x.as_buffer(), kind) for x in found[c]] for c, kind in (("rows", np.int32), ("shares", np.float32))}
-    labels = found["label"].to_numpy()[order].astype(np.int64)
-    return train(labels, [(data["rows"][i], data["shares"][i]) for i in order], **training)
+    weights = rows.coalesce(1).mapInArrow(_train_on_bags(training), "vectors binary, output binary, bias binary").first()
+    if weights is None:  # no partition, so no task either
+        return train(np.empty(0, np.int64), [], **training)
+    vectors, output, bias = (np.frombuffer(w, np.float32) for w in weights)
+    return Classifier(vectors.reshape(-1, WIDTH), output.reshape(WIDTH, 2), bias)
 
 
 def score(docs: DataFrame, model: Classifier, text: str = "text") -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections import Counter
 
 import numpy as np
@@ -211,3 +212,11 @@ def test_repeated_minima_are_not_broadcast(spark, capsys):
     joined.explain()
     plan = capsys.readouterr().out
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_stored_ids_take_few_bits(spark):
+    """Token ids repeat in no pattern; these are made up, 6 bits of entropy in 16."""
+    ids = np.random.default_rng(1).integers(0, 64, 400_000).astype("<u2").tobytes()
+    table = stored(spark.createDataFrame([(bytearray(ids),)], "ids binary"), "test-ids")
+    size = sum(os.path.getsize(f.removeprefix("file://")) for f in table.inputFiles())
+    assert size < 0.5 * len(ids) and bytes(table.first().ids) == ids

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 import random
 import re
 import time
@@ -192,6 +193,20 @@ def test_quality_classifier_on_held_out_texts(spark, odd_docs, no_docs):
     assert quality_classifier.score(no_docs, quality_classifier.fit(no_docs, labels)).count() == 0
 
 
+def test_quality_classifier_is_trained_in_a_task(spark, monkeypatch):
+    """Only weights reach the caller's process, not the features of the texts."""
+    docs = spark.createDataFrame([(i, prose(i, 20)) for i in range(20)], "doc_id long, text string")
+    train, caller = quality_classifier.train, os.getpid()
+
+    def elsewhere(*args, **training):
+        assert os.getpid() != caller
+        return train(*args, **training)
+
+    monkeypatch.setattr(quality_classifier, "train", elsewhere)
+    model = quality_classifier.fit(docs, docs.selectExpr("doc_id", "int(doc_id % 2) AS label"))
+    assert model.vectors.shape == (1 << quality_classifier.BITS, quality_classifier.WIDTH) and model.output.any()
+
+
 def test_personal_data(spark, odd_docs, no_docs):
     """All names and numbers here are made up for the test."""
     text = "Write x.y@ex.org_z@b.co or 10.0.0.256 and 10.0.0.25; card 4111 1111 1111 1111, +1 (555) 010-0000."
