@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from crashlens.llm.common import WORD, read_documents, small_side, stored
 from crashlens.llm.groups import CHUNK_ROWS, connected, side_by_side, smallest_linked
-from crashlens.llm.hashing import blocks, lowered, scramble, word_hashes
+from crashlens.llm.hashing import blocks, lowered, portions, scramble, word_hashes
 
 #: Defaults for dropping near copies from a corpus.
 WORDS = 5
@@ -94,7 +94,7 @@ def _count_elements(words: int, percent: int):
     """Count in how many large sets the elements of each counter are."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNTERS, np.int64)
-        for batch in batches:
+        for batch in portions(batches):
             texts = [lowered(t) for t in batch.column("text").to_pylist()]
             for i, j in blocks(texts):
                 large = [s for s in shingle_sets(texts[i:j], words) if _is_large(len(s), percent)]
@@ -160,7 +160,7 @@ def _describe(words: int, percent: int, levels: np.ndarray):
     limit = small_limit(percent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             texts, rows = [lowered(t) for t in batch.column("text").to_pylist()], []
             for i, j in blocks(texts):
                 sets = shingle_sets(texts[i:j], words)
@@ -181,7 +181,7 @@ def _describe(words: int, percent: int, levels: np.ndarray):
 def _not_ruled_out(percent: int):
     """Pairs whose sketches allow a link."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             differ = np.zeros(batch.num_rows, np.int64)
             for i, pair in enumerate(zip(batch.column("sketch_a").to_pylist(), batch.column("sketch_b").to_pylist())):
                 a, b = (folded([s], min(map(len, pair))) for s in pair)
@@ -195,7 +195,7 @@ def _hopeful(percent: int):
     """Members of a list for which its sketches leave open a link to a member
     of another component."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             for row in batch.to_pylist():
                 m = row["members"]
                 ids, size, chunk, part = (np.array([x[c] for x in m]) for c in ("set_id", "n_shingles", "chunk", "component"))
@@ -270,7 +270,7 @@ def distinct_lists(listed: DataFrame) -> DataFrame:
 def _whole_sets(ids: DataFrame, docs: DataFrame, sets: DataFrame, words: int) -> DataFrame:
     """(set_id, elements) of the distinct ids, built again from one document's text each."""
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             found = [s.tobytes() for t in batch.column("text").to_pylist() for s in shingle_sets([lowered(t)], words)]
             yield pa.RecordBatch.from_arrays([batch.column("set_id"), pa.array(found, pa.binary())], ["set_id", "elements"])
 
@@ -281,7 +281,7 @@ def _whole_sets(ids: DataFrame, docs: DataFrame, sets: DataFrame, words: int) ->
 def _verify(pairs: DataFrame, docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) of set ids that are linked, by their whole sets."""
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             keep = []
             for x, y in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist()):
                 x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)

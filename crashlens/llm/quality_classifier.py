@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.llm.common import held_out, read_documents, stored
-from crashlens.llm.hashing import BLOCK_BYTES, blocks, joined, lowered, word_hashes
+from crashlens.llm.hashing import BLOCK_BYTES, blocks, joined, lowered, portions, word_hashes
 from crashlens.sources.tables import read_table
 
 #: Bits of a feature's hash (a row of the embedding table), vector length, and character n-gram lengths.
@@ -98,7 +98,7 @@ def _bag(text: str | None) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in portions(batches):
         bags = [_bag(t) for t in batch.column("text").to_pylist()]
         yield pa.RecordBatch.from_pydict({
             "label": batch.column("label"),
@@ -182,7 +182,7 @@ def score(docs: DataFrame, model: Classifier, text: str = "text") -> DataFrame:
     schema = docs.select(*rest).withColumn("score", F.lit(0.0)).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             column, *field = text.split(".")
             texts = pc.struct_field(batch.column(column), field) if field else batch.column(column)
             scores = shared.value.score(texts.to_pylist())

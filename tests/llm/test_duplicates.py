@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
@@ -220,3 +222,19 @@ def test_stored_ids_take_few_bits(spark):
     table = stored(spark.createDataFrame([(bytearray(ids),)], "ids binary"), "test-ids")
     size = sum(os.path.getsize(f.removeprefix("file://")) for f in table.inputFiles())
     assert size < 0.5 * len(ids) and bytes(table.first().ids) == ids
+
+
+def test_large_batches_are_described_in_portions():
+    """A task never holds a second copy of all texts of a batch."""
+    texts = [prose(i, 400) for i in range(50)] * 200
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(len(texts))), "text": texts})
+    describe = near_duplicates._describe(5, 80, np.zeros(near_duplicates.COUNTERS, np.uint8))
+    list(describe(iter([batch.slice(0, 1)])))  # tables that a process keeps
+    tracemalloc.start()
+    try:
+        ids = [i for out in describe(iter([batch])) for i in out.column("doc_id").to_pylist()]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert ids == list(range(len(texts)))
+    assert peak < batch.nbytes
