@@ -147,6 +147,20 @@ def test_forest_tuning_chooses_the_best_mean(spark, tiny_dir):
     assert 0 <= best.test_auc <= 1 and all(0 <= r.mean_auc <= 1 and r.stddev_auc >= 0 for r in rows)
 
 
+def test_forest_tuning_keeps_all_cores_busy(spark, tiny_dir, monkeypatch):
+    """A table in one file is still learned from by as many tasks as there are cores."""
+    fit, sizes = M.CrossValidator.fit, []
+
+    def measured(search, rows):
+        sizes.extend(r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect())
+        return fit(search, rows)
+
+    monkeypatch.setattr(M.CrossValidator, "fit", measured)
+    M.severe_forest_tuning(spark, tiny_dir, trees=(2,), depths=(2,))
+    cores = spark.sparkContext.defaultParallelism
+    assert len(sizes) == cores and max(sizes) < 2 * sum(sizes) / cores
+
+
 def test_class_metrics_score_rows_once(spark):
     """Without a ranking metric, one pass over the scored rows gives all."""
     rows = spark.createDataFrame([(float(i % 2), float(i % 3)) for i in range(60)], "label double, x double")
